@@ -17,56 +17,79 @@ from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 WORD_BITS = 64
 PLANES = 4
 
-# Bit `a` of each decimal digit 0..9, as the replacement alphabet of `translate`.
-PLANE_ALPHABETS = ("0101010101", "0011001100", "0000111100", "0000000011")
-DIGITS = "0123456789"
-
 
 def n_words(dim: int) -> int:
     return (dim + WORD_BITS - 1) // WORD_BITS
 
 
-def _bits_to_word(bits: Column) -> Column:
-    # conv to base -10 prints the word as a signed decimal, so a set bit 63 does
-    # not overflow the cast under ANSI mode.
-    return F.conv(bits, 2, -10).cast("bigint")
-
-
 def word_fields(dim: int) -> list[str]:
     return [f"p{a}_{w}" for a in range(PLANES) for w in range(n_words(dim))]
 
 
+def packed_type(dim: int) -> T.StructType:
+    fields = [
+        T.StructField("binary", T.BooleanType()),
+        T.StructField("sq", T.LongType()),
+        T.StructField("ones", T.IntegerType()),
+        T.StructField("digits", T.StringType()),
+    ]
+    fields += [T.StructField(name, T.LongType()) for name in word_fields(dim)]
+    return T.StructType(fields)
+
+
+def packer(dim: int):
+    """A numpy function packing a pandas Series of `dim`-digit strings into a DataFrame.
+
+    The function only closes over plain numbers and imports what it needs, so
+    it is shipped to the Python workers by value and does not need this package
+    installed there.
+    """
+    nw, planes, word_bits = n_words(dim), PLANES, WORD_BITS
+    names = [f.name for f in packed_type(dim).fields]
+
+    def pack(digits):
+        import numpy as np
+        import pandas as pd
+
+        n = len(digits)
+        if n == 0:
+            return pd.DataFrame({name: pd.Series([], dtype=object) for name in names})
+        raw = np.frombuffer("".join(digits.tolist()).encode("ascii"), dtype=np.uint8).reshape(n, dim) - ord("0")
+        d = raw.astype(np.int64)
+        binary = (raw <= 1).all(axis=1)
+        out = {
+            "binary": binary,
+            "sq": (d * d).sum(axis=1),
+            "ones": (raw != 0).sum(axis=1).astype(np.int32),
+            "digits": pd.Series(np.where(binary, None, digits.to_numpy(dtype=object)), dtype=object),
+        }
+        for a in range(planes):
+            plane = ((raw >> a) & 1).astype(np.uint64)
+            for w in range(nw):
+                chunk = plane[:, w * word_bits:(w + 1) * word_bits]
+                shifts = np.arange(chunk.shape[1] - 1, -1, -1, dtype=np.uint64)
+                out[f"p{a}_{w}"] = np.bitwise_or.reduce(chunk << shifts, axis=1).view(np.int64)
+        return pd.DataFrame(out)
+
+    return pack
+
+
 def pack_digits(digits: Column | str, dim: int) -> Column:
     """Pack a string of exactly `dim` ASCII digits into a struct of bit-plane words.
 
     Fields: `binary` (every digit is 0 or 1), `sq` (sum of squared digits),
     `ones` (non-zero digits), `digits` (the string itself, kept only when it
-    has digits above 1) and the words `p{plane}_{word}`.
+    has digits above 1) and the words `p{plane}_{word}`, the first digit in the
+    highest bit.  Packing runs once per row as an Arrow-batched pandas UDF over
+    numpy; the pair loop then works on the words only.
     """
     s = F.col(digits) if isinstance(digits, str) else digits
-    binary = ~s.rlike("[2-9]")
-    fields = [binary.alias("binary")]
-    nonzero = F.length(F.regexp_replace(s, "0", ""))
-    # sum of squares: digits 0/1 contribute their count; others via a per-digit tally
-    sq_terms = [
-        (F.length(s) - F.length(F.regexp_replace(s, str(d), ""))) * (d * d) for d in range(1, 10)
-    ]
-    sq = F.when(binary, nonzero).otherwise(reduce(lambda a, b: a + b, sq_terms))
-    fields.append(sq.cast("bigint").alias("sq"))
-    fields.append(nonzero.cast("int").alias("ones"))
-    fields.append(F.when(binary, F.lit(None).cast("string")).otherwise(s).alias("digits"))
-    for a, alphabet in enumerate(PLANE_ALPHABETS):
-        plane = F.translate(s, DIGITS, alphabet)
-        for w in range(n_words(dim)):
-            word = _bits_to_word(F.substring(plane, w * WORD_BITS + 1, WORD_BITS))
-            if a > 0:
-                word = F.when(binary, F.lit(0).cast("bigint")).otherwise(word)
-            fields.append(word.alias(f"p{a}_{w}"))
-    return F.struct(*fields)
+    return F.pandas_udf(packer(dim), packed_type(dim))(s)
 
 
 def pack_bits(bits: list[Column]) -> Column:

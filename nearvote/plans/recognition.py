@@ -50,22 +50,22 @@ def _query_side(queries: DataFrame) -> DataFrame:
     return queries.select("query_id", "_qvec")
 
 
-def neighbors(samples: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
+def neighbors(samples: DataFrame, queries: DataFrame, k: int = K, dim: int = DIM) -> DataFrame:
     """The `k` nearest samples of each query: query_id, rank, sample_id, label, line_id, d2,
     distance, similarity."""
     return nb.nearest(
         _sample_side(samples),
         _query_side(queries),
-        bitmap_distance,
+        lambda q, s: squared_distance(q, s, dim),
         k,
         sample_key=SAMPLE_KEY,
         tie_break=TIE_BREAK,
     )
 
 
-def classify(samples: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
+def classify(samples: DataFrame, queries: DataFrame, k: int = K, dim: int = DIM) -> DataFrame:
     """query_id, prediction, votes, avg_similarity."""
-    return voting.classify(neighbors(samples, queries, k))
+    return voting.classify(neighbors(samples, queries, k, dim))
 
 
 def pairs(samples: DataFrame, queries: DataFrame) -> DataFrame:
