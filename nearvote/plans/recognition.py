@@ -34,12 +34,16 @@ def bitmap_distance(q: str, s: str) -> Column:
     return squared_distance(q, s, DIM)
 
 
-def _inputs(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+def inputs(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    """(samples, queries) from the `train_bitmaps` and `query_bitmaps` tables of a folder."""
     samples = training_samples(table(spark, tables, "train_bitmaps"))
     queries = query_vectors(table(spark, tables, "query_bitmaps"))
     return samples, queries
 
 
+_inputs = inputs
+
+
 def _sample_side(samples: DataFrame) -> DataFrame:
     return samples.select(
         "line_id", "sample_id", "label", "_svec"
@@ -197,18 +201,26 @@ def nearest_per_label(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def similarity_ranking(spark: SparkSession, tables: str) -> DataFrame:
-    """Every sample ranked for every query, most similar first (ties by sample id)."""
-    samples, queries = _inputs(spark, tables)
+def similarity_ranks(samples: DataFrame, queries: DataFrame) -> DataFrame:
+    """query_id, rank, label, similarity for every (query, sample) pair."""
     ranked = ranking.rank_by_distance(pairs(samples, queries), tie_break=TIE_BREAK)
     return ranked.select(
         "query_id", "rank", "label", similarity_from_squared(F.col("d2")).alias("similarity")
     )
 
 
+def similarity_ranking(spark: SparkSession, tables: str) -> DataFrame:
+    """Every sample ranked for every query, most similar first (ties by sample id)."""
+    return similarity_ranks(*_inputs(spark, tables))
+
+
 def score_stage(spark: SparkSession, tables: str) -> DataFrame:
     """Every (query, sample) score listed by sample id, then similarity: the first stage output."""
-    samples, queries = _inputs(spark, tables)
+    return score_positions(*_inputs(spark, tables))
+
+
+def score_positions(samples: DataFrame, queries: DataFrame) -> DataFrame:
+    """query_id, position, sample_id, label, distance, similarity; positioned by sample id, then similarity."""
     offsets = ranking.key_offsets(samples.groupBy("sample_id").agg(F.count(F.lit(1)).alias("n")), "sample_id", "n")
     side = _sample_side(samples).join(offsets, "sample_id")
     scored = nb.scored_pairs(side, _query_side(queries), bitmap_distance, sample_key=SAMPLE_KEY)
