@@ -8,7 +8,9 @@ differing bits, a sum of `bit_count(q ^ s)` over the words.  For other digits
     sum (q - s)^2 = sum q^2 + sum s^2 - 2 * sum_{a,b} 2^(a+b) * bit_count(Q_a & S_b)
 
 where `Q_a` is plane `a` of the query.  Every term is a scalar bigint expression,
-so the pair loop stays inside whole-stage code generation.
+so the pair loop stays inside whole-stage code generation; the common 0/1 case
+is kept to a few terms so that the generated loop stays small enough for the
+JIT compiler.
 """
 
 from __future__ import annotations
@@ -118,52 +120,105 @@ def _sum(cols: list[Column]) -> Column:
     return reduce(lambda a, b: a + b, cols)
 
 
+def _fld(v: str, a: int, w: int) -> Column:
+    return F.col(f"{v}.p{a}_{w}")
+
+
+def _hamming(q: str, s: str, nw: int) -> Column:
+    return _sum([F.bit_count(_fld(q, 0, w).bitwiseXOR(_fld(s, 0, w))) for w in range(nw)]).cast("bigint")
+
+
+def _one_binary(q: str, s: str, binary_side: str, other: str, nw: int, planes=range(PLANES)) -> Column:
+    # dot product of a 0/1 vector with a digit vector: its plane against each of the other's planes
+    dot = _sum(
+        [
+            _sum([F.bit_count(_fld(binary_side, 0, w).bitwiseAND(_fld(other, a, w))) for w in range(nw)]).cast("bigint")
+            * (1 << a)
+            for a in planes
+        ]
+    )
+    return F.col(f"{q}.sq") + F.col(f"{s}.sq") - 2 * dot
+
+
+def _all_planes(q: str, s: str, nw: int) -> Column:
+    dot = _sum(
+        [
+            _sum([F.bit_count(_fld(q, a, w).bitwiseAND(_fld(s, b, w))) for w in range(nw)]).cast("bigint")
+            * (1 << (a + b))
+            for a in range(PLANES)
+            for b in range(PLANES)
+        ]
+    )
+    return F.col(f"{q}.sq") + F.col(f"{s}.sq") - 2 * dot
+
+
 def squared_distance(q: str, s: str, dim: int) -> Column:
     """Squared Euclidean distance between two packed vectors (struct columns `q`, `s`).
 
-    Cases, cheapest first: both vectors 0/1 (Hamming distance over plane 0);
-    one of them 0/1 (its single plane against the other's four); neither, which
-    is rare, through the digit strings carried in the `digits` field.
-    Keeping the common cases to a few dozen scalar terms keeps the generated
-    pair loop small enough for the JIT compiler.
+    One expression for any pair: Hamming distance when both are 0/1, one
+    vector's single plane against the other's four when one is, all plane pairs
+    otherwise.  The pair loop uses `squared_distance_cases` instead, which keeps
+    the common case small.
     """
     nw = n_words(dim)
-
-    def fld(v: str, a: int, w: int) -> Column:
-        return F.col(f"{v}.p{a}_{w}")
-
-    hamming = _sum([F.bit_count(fld(q, 0, w).bitwiseXOR(fld(s, 0, w))) for w in range(nw)]).cast("bigint")
-
-    def one_binary(binary_side: str, other: str) -> Column:
-        dot = _sum(
-            [
-                _sum([F.bit_count(fld(binary_side, 0, w).bitwiseAND(fld(other, a, w))) for w in range(nw)]).cast(
-                    "bigint"
-                )
-                * (1 << a)
-                for a in range(PLANES)
-            ]
-        )
-        return F.col(f"{q}.sq") + F.col(f"{s}.sq") - 2 * dot
-
-    both_general = F.aggregate(
-        F.zip_with(
-            F.split(F.col(f"{q}.digits"), "").cast("array<int>"),
-            F.split(F.col(f"{s}.digits"), "").cast("array<int>"),
-            lambda x, y: (x - y) * (x - y),
-        ),
-        F.lit(0).cast("bigint"),
-        lambda acc, v: acc + v,
-    )
     qb, sb = F.col(f"{q}.binary"), F.col(f"{s}.binary")
     return (
-        F.when(qb & sb, hamming)
-        .when(qb, one_binary(q, s))
-        .when(sb, one_binary(s, q))
-        .otherwise(both_general)
+        F.when(qb & sb, _hamming(q, s, nw))
+        .when(qb, _one_binary(q, s, q, s, nw))
+        .when(sb, _one_binary(q, s, s, q, nw))
+        .otherwise(_all_planes(q, s, nw))
     )
 
 
+class CaseDistance:
+    """A distance split by a property of the sample row, one expression per case.
+
+    Each case is `(sample predicate, expression)`; the predicate is a function
+    returning the filter column, so a case can be declared before a session
+    exists.  The predicate reads a plain
+    column of the sample side (computed before packing), so each case's filter
+    reaches the scan and every row is packed once; the pair loop runs one join
+    per case and each join evaluates only its own, smaller expression.  Calling
+    the object gives the single combined expression.
+    """
+
+    def __init__(self, cases, combined):
+        self.cases = cases
+        self._combined = combined
+
+    def __call__(self, q: str, s: str) -> Column:
+        return self._combined(q, s)
+
+
+# Sample-side column telling whether a vector has only 0/1 digits.
+BINARY_FLAG = "_sbin"
+
+
+def binary_flag(digits: Column | str) -> Column:
+    """True when a digit string holds only 0 and 1 (a plain JVM expression)."""
+    c = F.col(digits) if isinstance(digits, str) else digits
+    return ~c.rlike("[2-9]")
+
+
+def squared_distance_cases(dim: int) -> CaseDistance:
+    """Squared distance for the pair loop, split on the sample: 0/1 samples
+    (Hamming, or their plane against a query's four) and, separately, the rare
+    samples with digits above 1."""
+    nw = n_words(dim)
+
+    def binary_sample(q: str, s: str) -> Column:
+        return F.when(F.col(f"{q}.binary"), _hamming(q, s, nw)).otherwise(_one_binary(q, s, s, q, nw))
+
+    def digit_sample(q: str, s: str) -> Column:
+        return F.when(F.col(f"{q}.binary"), _one_binary(q, s, q, s, nw)).otherwise(_all_planes(q, s, nw))
+
+    cases = [
+        (lambda: F.col(BINARY_FLAG), binary_sample),
+        (lambda: ~F.col(BINARY_FLAG), digit_sample),
+    ]
+    return CaseDistance(cases, lambda q, s: squared_distance(q, s, dim))
+
+
 def dense_columns(array_col: Column | str, dim: int, prefix: str = "e") -> list[Column]:
     """Unroll a numeric array into `dim` double columns, so a distance over them is scalar code."""
     arr = F.col(array_col) if isinstance(array_col, str) else array_col

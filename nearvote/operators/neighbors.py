@@ -28,6 +28,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearvote.functions.vectors import similarity_from_squared
+from nearvote.session import checkpoint_dir
+from nearvote.sources.tables import spread
 
 # Queries at or below this many rows are broadcast to the sample scan.
 DEFAULT_BROADCAST_QUERIES = 100_000
@@ -44,29 +46,21 @@ def _parallelism(df: DataFrame) -> int:
     return df.sparkSession.sparkContext.defaultParallelism
 
 
-def spread(samples: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Hash-spread a sample table that arrives in fewer partitions than there are cores.
-
-    A small Parquet file scans as a single partition, which would put the whole
-    pair loop on one core.  Large inputs already have many partitions and are
-    left alone, so this never adds a shuffle at scale.
-    """
-    target = _parallelism(samples)
-    if samples.rdd.getNumPartitions() >= target:
-        return samples
-    return samples.repartition(target, *[F.col(c) for c in key])
+class PairPlan:
+    """How to pair a query side with the samples: the number of query blocks
+    (0 = broadcast).  Computed once and reused by every pass."""
 
+    def __init__(self, q_blocks: int):
+        self.q_blocks = q_blocks
 
-def pair_plan(samples: DataFrame, queries: DataFrame, broadcast_queries: int = DEFAULT_BROADCAST_QUERIES) -> int:
-    """Number of query blocks to use: 0 means broadcast the whole query side.
 
-    The query side is counted once; the answer is reused by every pass over the
-    same inputs.
-    """
+def pair_plan(
+    queries: DataFrame, distance: DistanceFn | None = None, broadcast_queries: int = DEFAULT_BROADCAST_QUERIES
+) -> PairPlan:
+    """Count the query side once and choose broadcast or blocked pairing."""
     n_queries = queries.count()
-    if n_queries <= broadcast_queries:
-        return 0
-    return max(1, math.ceil(n_queries / DEFAULT_QUERY_BLOCK))
+    q_blocks = 0 if n_queries <= broadcast_queries else max(1, math.ceil(n_queries / DEFAULT_QUERY_BLOCK))
+    return PairPlan(q_blocks)
 
 
 def all_pairs(samples: DataFrame, queries: DataFrame, *, q_blocks: int) -> DataFrame:
@@ -91,22 +85,30 @@ def scored_pairs(
     sample_key: Sequence[str],
     exclude: Column | None = None,
     broadcast_queries: int = DEFAULT_BROADCAST_QUERIES,
-    q_blocks: int | None = None,
+    plan: PairPlan | None = None,
     spread_samples: bool = True,
 ) -> DataFrame:
     """Every (query, sample) pair with its squared distance `d2`.
 
     `samples` and `queries` carry their packed vectors in `_svec` and `_qvec`.
-    `exclude` drops pairs (for example a sample scored against itself).
+    `exclude` drops pairs (for example a sample scored against itself).  A
+    distance with cases (see `CaseDistance`) pairs each case's samples in its
+    own join and unions them.
     """
-    if q_blocks is None:
-        q_blocks = pair_plan(samples, queries, broadcast_queries)
+    if plan is None:
+        plan = pair_plan(queries, distance, broadcast_queries)
     if spread_samples:
         samples = spread(samples, sample_key)
-    pairs = all_pairs(samples, queries, q_blocks=q_blocks)
-    if exclude is not None:
-        pairs = pairs.filter(~exclude)
-    return pairs.withColumn("d2", distance(QVEC, SVEC)).drop(QVEC, SVEC)
+    cases = getattr(distance, "cases", None)
+    parts = [(samples.filter(pred()), expr) for pred, expr in cases] if cases else [(samples, distance)]
+    out = None
+    for s, expr in parts:
+        pairs = all_pairs(s, queries, q_blocks=plan.q_blocks)
+        if exclude is not None:
+            pairs = pairs.filter(~exclude)
+        scored = pairs.withColumn("d2", expr(QVEC, SVEC)).drop(QVEC, SVEC)
+        out = scored if out is None else out.unionByName(scored)
+    return out
 
 
 def with_similarity(df: DataFrame) -> DataFrame:
@@ -157,18 +159,25 @@ def nearest(
     if k < 1:
         raise ValueError("k must be at least 1")
     bucket_of = bucket or (lambda c: c)
-    q_blocks = pair_plan(samples, queries, broadcast_queries)
+    plan = pair_plan(queries, distance, broadcast_queries)
     samples = spread(samples, sample_key)
     pairs = scored_pairs(
-        samples, queries, distance, sample_key=sample_key, exclude=exclude, q_blocks=q_blocks, spread_samples=False
+        samples, queries, distance, sample_key=sample_key, exclude=exclude, plan=plan, spread_samples=False
     )
     cuts = cut_points(distance_counts(pairs, group, bucket_of(F.col("d2"))), k, group)
     # Second pass: attach each query's cut to the query row before pairing, so the
     # filter runs inside the pair loop and only the rows near the top move on.
-    q_cut = queries.join(cuts, list(group))
-    near = scored_pairs(
-        samples, q_cut, distance, sample_key=sample_key, exclude=exclude, q_blocks=q_blocks, spread_samples=False
-    ).filter(bucket_of(F.col("d2")) <= F.col("cut"))
+    # The query side with its cuts is small (it is broadcast or blocked like the
+    # queries); checkpointing it keeps the first pass from running again.
+    checkpoint_dir(queries.sparkSession)
+    q_cut = queries.join(cuts, list(group)).checkpoint(eager=True)
+    scored = scored_pairs(
+        samples, q_cut, distance, sample_key=sample_key, exclude=exclude, plan=plan, spread_samples=False
+    )
+    # Exploding the one-element array keeps the optimizer from pushing the cut
+    # filter into the join condition, where the distance would be generated a
+    # second time per pair and the loop would outgrow the JIT compiler's limit.
+    near = scored.withColumn("d2", F.explode(F.array("d2"))).filter(bucket_of(F.col("d2")) <= F.col("cut"))
     w = Window.partitionBy(*group).orderBy(F.col("d2"), *[F.col(c) for c in tie_break])
     ranked = near.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).drop("cut")
     return with_similarity(ranked)

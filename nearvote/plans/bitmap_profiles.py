@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearvote.functions.names import decode_name, first_char
+from nearvote.functions.vectors import BINARY_FLAG
 from nearvote.operators import neighbors as nb
 from nearvote.operators import voting
 from nearvote.plans.recognition import SAMPLE_KEY, TIE_BREAK, accuracy_table, bitmap_distance
@@ -132,7 +133,7 @@ def conflicting_duplicate_samples(spark: SparkSession, tables: str) -> DataFrame
 
 def _self_search(samples: DataFrame, k: int, fold: int | None = None) -> DataFrame:
     """Neighbours of every sample among the others (excluding itself, or its whole fold)."""
-    side = samples.select("line_id", "sample_id", "label", "_svec")
+    side = samples.select("line_id", "sample_id", "label", BINARY_FLAG, "_svec")
     if fold:
         side = side.withColumn("fold", F.pmod(F.col("line_id"), F.lit(fold)))
     q = side.select(

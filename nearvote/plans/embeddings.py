@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearvote.functions.vectors import dense_columns, dense_squared_distance, pack_bits, squared_distance
+from nearvote.functions.vectors import BINARY_FLAG, dense_columns, dense_squared_distance, pack_bits, squared_distance_cases
 from nearvote.operators import neighbors as nb
 from nearvote.operators import voting
 from nearvote.plans.recognition import accuracy_table
@@ -57,7 +57,7 @@ def with_vectors(embeddings: DataFrame, method: str, dim: int = DIM) -> DataFram
 
 def distance_for(method: str, dim: int = DIM) -> Callable[[str, str], Column]:
     if method == "binary":
-        return lambda q, s: squared_distance(q, s, dim)
+        return squared_distance_cases(dim)
     return lambda q, s: dense_squared_distance(q, s, dim)
 
 
@@ -70,10 +70,15 @@ def bucket_for(method: str):
     return None if method == "binary" else _log_bucket
 
 
+def _flag() -> Column:
+    # sign bits are always 0/1, so the pair loop's digit-sample branch is pruned
+    return F.lit(True).alias(BINARY_FLAG)
+
+
 def split(vectors: DataFrame, holdout: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """(samples, queries) with the vector columns named for the pair loop."""
     h = default_holdout() if holdout is None else holdout
-    samples = vectors.filter(~h).select("vec_id", "label", F.col("vec").alias(nb.SVEC))
+    samples = vectors.filter(~h).select("vec_id", "label", _flag(), F.col("vec").alias(nb.SVEC))
     queries = vectors.filter(h).select(
         F.col("vec_id").alias("query_id"), F.col("label").alias("true_label"), F.col("vec").alias(nb.QVEC)
     )
@@ -144,7 +149,7 @@ def embeddings_holdout_accuracy(spark: SparkSession, tables: str, k: int = K) ->
 def embeddings_leave_one_out(spark: SparkSession, tables: str, k: int = K) -> DataFrame:
     """Every row classified against all other rows on sign bits; accuracy per label and overall."""
     vectors = with_vectors(_embeddings(spark, tables), "binary")
-    samples = vectors.select("vec_id", "label", F.col("vec").alias(nb.SVEC))
+    samples = vectors.select("vec_id", "label", _flag(), F.col("vec").alias(nb.SVEC))
     queries = vectors.select(F.col("vec_id").alias("query_id"), F.col("vec").alias(nb.QVEC))
     near = neighbors(samples, queries, "binary", k, exclude=F.col("vec_id") == F.col("query_id"))
     won = voting.classify(near)

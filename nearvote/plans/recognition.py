@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nearvote.functions.names import first_char, is_ascii_digit
-from nearvote.functions.vectors import similarity_from_squared, squared_distance
+from nearvote.functions.vectors import BINARY_FLAG, similarity_from_squared, squared_distance_cases
 from nearvote.operators import neighbors as nb
 from nearvote.operators import ranking, voting
 from nearvote.sources.bitmaps import DIM, query_vectors, training_samples
@@ -30,8 +30,7 @@ SAMPLE_KEY = ("line_id",)
 TIE_BREAK = ("sample_id", "line_id")
 
 
-def bitmap_distance(q: str, s: str) -> Column:
-    return squared_distance(q, s, DIM)
+bitmap_distance = squared_distance_cases(DIM)
 
 
 def inputs(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
@@ -45,9 +44,7 @@ _inputs = inputs
 
 
 def _sample_side(samples: DataFrame) -> DataFrame:
-    return samples.select(
-        "line_id", "sample_id", "label", "_svec"
-    )
+    return samples.select("line_id", "sample_id", "label", BINARY_FLAG, "_svec")
 
 
 def _query_side(queries: DataFrame) -> DataFrame:
@@ -60,7 +57,7 @@ def neighbors(samples: DataFrame, queries: DataFrame, k: int = K, dim: int = DIM
     return nb.nearest(
         _sample_side(samples),
         _query_side(queries),
-        lambda q, s: squared_distance(q, s, dim),
+        squared_distance_cases(dim),
         k,
         sample_key=SAMPLE_KEY,
         tie_break=TIE_BREAK,

@@ -38,6 +38,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """
     current = spark.conf.get(CHECKPOINT_KEY, None)
     if current:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(current)
         return current
     local = tempfile.mkdtemp(prefix="nearvote-ckpt-")
     spark.conf.set(CHECKPOINT_KEY, local)

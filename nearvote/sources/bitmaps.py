@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearvote.functions.names import decode_name, first_char
-from nearvote.functions.vectors import pack_digits
+from nearvote.functions.vectors import BINARY_FLAG, binary_flag, pack_digits
+from nearvote.sources.tables import spread
 
 DIM = 400
 
@@ -73,18 +74,21 @@ def scan_lines(lines: DataFrame, dim: int = DIM) -> DataFrame:
 
 
 def training_samples(lines: DataFrame, dim: int = DIM) -> DataFrame:
-    """Usable training lines as samples: line_id, sample_id, label, bitmap, `_svec`.
+    """Usable training lines as samples: line_id, sample_id, label, bitmap, `_sbin`, `_svec`.
 
     Repeated lines stay separate samples, as they do when a file is read twice.
+    `_sbin` marks 0/1 vectors with a plain expression, so the pair loop can
+    split on it before packing.
     """
     sid = decode_name("file_name")
-    usable = lines.filter(is_usable("value", dim))
+    usable = spread(lines.filter(is_usable("value", dim)), ["line_id"])
     bitmap = F.substring("value", 1, dim)
     return usable.select(
         "line_id",
         sid.alias("sample_id"),
         first_char(sid).alias("label"),
         bitmap.alias("bitmap"),
+        binary_flag(bitmap).alias(BINARY_FLAG),
         pack_digits(bitmap, dim).alias("_svec"),
     )
 
