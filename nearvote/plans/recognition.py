@@ -200,7 +200,12 @@ def nearest_per_label(spark: SparkSession, tables: str) -> DataFrame:
 
 def similarity_ranks(samples: DataFrame, queries: DataFrame) -> DataFrame:
     """query_id, rank, label, similarity for every (query, sample) pair."""
-    ranked = ranking.rank_by_distance(pairs(samples, queries), tie_break=TIE_BREAK)
+    side = ranking.bucket_samples(_sample_side(samples), TIE_BREAK)
+    scored = nb.scored_pairs(
+        side.select("line_id", "sample_id", "label", BINARY_FLAG, ranking.SAMPLE_BUCKET, "_svec"),
+        _query_side(queries), bitmap_distance, sample_key=SAMPLE_KEY, spread_samples=False,
+    )
+    ranked = ranking.rank_by_distance(scored, tie_break=TIE_BREAK)
     return ranked.select(
         "query_id", "rank", "label", similarity_from_squared(F.col("d2")).alias("similarity")
     )
