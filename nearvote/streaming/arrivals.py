@@ -17,7 +17,8 @@ def late_deliveries(lines: DataFrame, threshold_seconds: int = LATE_SECONDS) ->
     A per-row filter, so it runs unchanged on a stream of query lines
     (`spark.readStream`) and on a stored table.
     """
-    delay = F.unix_micros(F.col("arrived_at").cast("timestamp")) - F.unix_micros(F.col("written_at").cast("timestamp"))
+    # a difference of the recorded values, so no session time zone or DST shift enters
+    delay = F.timestamp_diff("MICROSECOND", F.col("written_at"), F.col("arrived_at"))
     return lines.filter(delay > threshold_seconds * 1_000_000).select(
         "line_id",
         decode_name("file_name").alias("query_id"),
