@@ -54,9 +54,7 @@ class PairPlan:
         self.q_blocks = q_blocks
 
 
-def pair_plan(
-    queries: DataFrame, distance: DistanceFn | None = None, broadcast_queries: int = DEFAULT_BROADCAST_QUERIES
-) -> PairPlan:
+def pair_plan(queries: DataFrame, broadcast_queries: int = DEFAULT_BROADCAST_QUERIES) -> PairPlan:
     """Count the query side once and choose broadcast or blocked pairing."""
     n_queries = queries.count()
     q_blocks = 0 if n_queries <= broadcast_queries else max(1, math.ceil(n_queries / DEFAULT_QUERY_BLOCK))
@@ -96,7 +94,7 @@ def scored_pairs(
     own join and unions them.
     """
     if plan is None:
-        plan = pair_plan(queries, distance, broadcast_queries)
+        plan = pair_plan(queries, broadcast_queries)
     if spread_samples:
         samples = spread(samples, sample_key)
     cases = getattr(distance, "cases", None)
@@ -159,7 +157,7 @@ def nearest(
     if k < 1:
         raise ValueError("k must be at least 1")
     bucket_of = bucket or (lambda c: c)
-    plan = pair_plan(queries, distance, broadcast_queries)
+    plan = pair_plan(queries, broadcast_queries)
     samples = spread(samples, sample_key)
     pairs = scored_pairs(
         samples, queries, distance, sample_key=sample_key, exclude=exclude, plan=plan, spread_samples=False

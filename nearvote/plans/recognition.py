@@ -40,7 +40,8 @@ def inputs(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     return samples, queries
 
 
-_inputs = inputs
+def _inputs(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    return inputs(spark, tables)
 
 
 def _sample_side(samples: DataFrame) -> DataFrame:
@@ -375,15 +376,15 @@ def approx_similarity_quantiles(spark: SparkSession, tables: str, accuracy: int
 def approx_accuracy_sampled(
     spark: SparkSession, tables: str, sample_size: int = 2_000, k: int = K, seed: int = 7
 ) -> DataFrame:
-    """Accuracy estimated on a uniform random sample of at least `sample_size` labelled queries."""
+    """Accuracy on a uniform random sample of `sample_size` labelled queries (all of them when fewer).
+
+    The sample is the `sample_size` queries with the smallest seeded random key,
+    which Spark plans as a distributed top-n: each task keeps its own best rows.
+    """
     samples, queries = _inputs(spark, tables)
     labelled = _evaluated(queries)
-    total = labelled.count()
-    if total > sample_size:
-        # Bernoulli sample with a margin so that the sample nearly always reaches the size
-        frac = min(1.0, (sample_size * 1.1 + 50) / total)
-        labelled = labelled.sample(fraction=frac, seed=seed)
-    pred = classify(samples, labelled.drop("true_label"), k)
+    picked = labelled.orderBy(F.xxhash64(F.col("query_id"), F.lit(seed))).limit(sample_size)
+    pred = classify(samples, picked.drop("true_label"), k)
     ev = _evaluated(pred)
     return ev.agg(
         F.count(F.lit(1)).alias("sampled"),
