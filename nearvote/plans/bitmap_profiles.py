@@ -7,7 +7,7 @@ merged file) is combined in every task before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nearvote.functions.names import decode_name, first_char
@@ -131,8 +131,9 @@ def conflicting_duplicate_samples(spark: SparkSession, tables: str) -> DataFrame
     return out.filter(F.col("labels") >= 2)
 
 
-def _self_search(samples: DataFrame, k: int, fold: int | None = None) -> DataFrame:
-    """Neighbours of every sample among the others (excluding itself, or its whole fold)."""
+def _self_search(samples: DataFrame, k: int, fold: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Neighbours of every sample among the others (excluding itself, or its whole fold),
+    and each query's true label."""
     side = samples.select("line_id", "sample_id", "label", BINARY_FLAG, "_svec")
     if fold:
         side = side.withColumn("fold", F.pmod(F.col("line_id"), F.lit(fold)))
@@ -172,7 +173,8 @@ def k_selection_cross_validation(spark: SparkSession, tables: str, max_k: int =
         F.count(F.lit(1)).alias("samples"),
         F.sum((F.col("prediction") == F.col("true_label")).cast("bigint")).alias("correct"),
     ).withColumn("accuracy", F.col("correct") / F.col("samples"))
-    best = acc.agg(F.min_by("k", F.struct((-F.col("accuracy")).alias("a"), F.col("k").alias("k"))).alias("_best"))
-    return acc.crossJoin(best).select(
-        F.col("k").cast("int").alias("k"), "samples", "correct", "accuracy", (F.col("k") == F.col("_best")).alias("best")
+    # at most `max_k` rows, so a single ordered window is small
+    w = Window.orderBy(F.col("accuracy").desc(), F.col("k").asc())
+    return acc.select(
+        F.col("k").cast("int").alias("k"), "samples", "correct", "accuracy", (F.row_number().over(w) == 1).alias("best")
     )

@@ -10,7 +10,7 @@ combined in every task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nearvote.sources.tables import table
@@ -71,20 +71,23 @@ def top_words(spark: SparkSession, tables: str, n: int = TOP_WORDS) -> DataFrame
     own best `n` and only those are merged.
     """
     counts = word_count(spark, tables)
-    total = counts.agg(F.sum("count").alias("_total"))
+    total = _total(counts)
     top = counts.orderBy(F.col("count").desc(), F.col("word").asc()).limit(n)
     # the rank is taken over at most n rows, so a single ordered window is small
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("count").desc(), F.col("word").asc())
-    return top.crossJoin(total).select(
+    return top.select(
         F.row_number().over(w).cast("int").alias("rank"),
         "word",
         "count",
-        (F.col("count") / F.col("_total")).alias("share"),
+        (F.col("count") / F.lit(total)).alias("share"),
     )
 
 
+def _total(counts: DataFrame) -> int:
+    """All pieces: one number, summed map-side and fetched as a scalar."""
+    return counts.agg(F.sum("count")).collect()[0][0] or 0
+
+
 def approx_distinct_words(spark: SparkSession, tables: str, rsd: float = 0.005) -> DataFrame:
     """Estimated number of distinct words in the text lines and in the documents (HyperLogLog++)."""
     text = explode_words(table(spark, tables, "text_lines")).agg(
@@ -106,6 +109,5 @@ def approx_top_words(spark: SparkSession, tables: str, support: float = 0.001) -
     none below half of it.  The counts reported are the combined counts.
     """
     counts = word_count_documents(spark, tables)
-    total = counts.agg(F.sum("count").alias("_n"))
-    frequent = counts.crossJoin(total).filter(F.col("count") >= F.col("_n") * (0.75 * support))
+    frequent = counts.filter(F.col("count") >= F.lit(_total(counts) * 0.75 * support))
     return frequent.select("word", F.col("count").alias("est_count"))
