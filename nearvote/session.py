@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +14,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -29,24 +30,29 @@ def build_session(master: str | None = None, app: str = "nearvote", conf: dict[s
     return b.getOrCreate()
 
 
+def runs_in_one_process(master: str) -> bool:
+    """Whether driver and executors share one machine's folders (`local`, `local[n]`)."""
+    return master == "local" or master.startswith("local[")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (`spark.checkpoint.dir`).
+    """The shared checkpoint folder, as `spark.checkpoint.dir` names it.
 
-    When the setting is absent (a local session), a fresh folder under the
-    system temp directory is created and recorded in the session, so that later
-    calls and `DataFrame.checkpoint` agree on it.
+    A local session without the setting gets a fresh temporary folder, which is
+    recorded in the session.  On a cluster that folder would exist on one machine
+    only, so a missing setting is an error there.
     """
     current = spark.conf.get(CHECKPOINT_KEY, None)
-    if current:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(current)
-        return current
-    local = tempfile.mkdtemp(prefix="nearvote-ckpt-")
-    spark.conf.set(CHECKPOINT_KEY, local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    if not current:
+        if not runs_in_one_process(spark.sparkContext.master):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that the driver and all executors share")
+        current = tempfile.mkdtemp(prefix="nearvote-ckpt-")
+        spark.conf.set(CHECKPOINT_KEY, current)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(current)
+    return current
 
 
 def job_folder(spark: SparkSession, name: str) -> str:
-    """A folder for a job's own state under the checkpoint folder."""
-    return os.path.join(checkpoint_dir(spark), name)
+    """A fresh folder for one run's own data under the checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
