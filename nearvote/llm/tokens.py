@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Words whose ids a Python worker remembers; it starts afresh when they are full.
@@ -73,3 +77,24 @@ class WordIds(dict):
 def word_ids(path: str) -> WordIds:
     """One tokenizer for each file and Python worker."""
     return WordIds(path)
+
+
+def token_ids(
+    docs: DataFrame, tokenizer: str, *, width: int = 4, end_id: int | None = None, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """`doc_id` and `ids` of each row, as little-endian unsigned integers of `width` bytes.
+
+    `end_id`, if given, follows each document.  Null texts count as empty.
+    """
+    end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = word_ids(tokenizer)
+        for b in batches:
+            ids = [words.encode(t.as_py()) + end for t in b.column(1)]
+            if width != 4:
+                ids = [np.frombuffer(x, "<u4").astype(f"<u{width}").tobytes() for x in ids]
+            yield pa.record_batch([b.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+
+    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
+    return rows.mapInArrow(run, "doc_id bigint, ids binary")
