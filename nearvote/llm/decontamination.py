@@ -10,7 +10,6 @@ exact comparison of shingle texts decides.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,26 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from nearvote.llm.tokens import PUNCTUATION
+from nearvote.llm.words import words_of
 from nearvote.session import checkpoint_dir
 from nearvote.sources.tables import table
 
 #: The filter that tasks carry has so many bits, whatever the number of items.
 FILTER_BITS = 1 << 24
-SPACES = bytes.maketrans(PUNCTUATION, b" " * len(PUNCTUATION))
-OTHER_MARKS = re.compile(r"[^\w\s]")
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def words_of(text: bytes | None) -> list[bytes]:
-    """Lower-case words without punctuation."""
-    if not text:
-        return []
-    if not text.isascii():
-        text = OTHER_MARKS.sub(" ", text.decode("utf-8", "replace").lower()).encode()
-    return text.lower().translate(SPACES).split()
-
-
 def shingle_hashes(words: list[bytes], n: int) -> np.ndarray:
     """A 64-bit hash for each run of `n` words; fewer words count as one run."""
     if not words:
