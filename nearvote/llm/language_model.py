@@ -8,7 +8,7 @@ from left to right: the state after a word is that word, so its log-probabilitie
 The automaton grows with the corpus and is never in one place.  Documents are dealt out in
 batches.  Each batch sends the words and pairs that it uses, with its own training counts,
 to the tasks that own their first word.  These sum the counts over all batches and answer
-with the weights of just those states and arcs, in the order in which they came.
+with the totals of just those words and pairs, in the order in which they came.
 """
 
 from __future__ import annotations
@@ -71,6 +71,11 @@ def corpus_size(rows: DataFrame) -> tuple[int, int]:
     return total.tokens, total.kinds
 
 
+def arc_weight(uses: np.ndarray, first_uses: np.ndarray) -> np.ndarray:
+    """The discounted share of a first word's uses that each pair has."""
+    return np.maximum(uses - DISCOUNT, 0) / np.maximum(first_uses, 1)
+
+
 class Batch:
     """The words and word pairs of a batch of texts, each listed by the task that owns its first word."""
 
@@ -93,37 +98,35 @@ class Batch:
         self.pair_edges = np.searchsorted(owner[self.first][self.pair_order], edges)
 
     def messages(self, batch: int, training: np.ndarray) -> pa.Table:
-        """For each owner: words with their counts, and pairs as place of the first word, second word and count."""
+        """For each owner: words with their counts and numbers of pairs, and the pairs' second words and counts."""
         counted = np.repeat(training, self.lengths).astype(float)
         words = np.bincount(self.word, counted, len(self.words))
         words[self.state[self.begins[0]]] = training.sum()  # the state before a text's first word
         pairs = np.bincount(self.pair, counted, len(self.first))
-        place = np.empty(len(self.words), np.int64)
-        place[self.word_order] = np.arange(len(self.words))
+        fan_out = np.bincount(self.first, minlength=len(self.words))
         rows = []
         for owner in np.flatnonzero(np.diff(self.word_edges)).tolist():
             w = self.word_order[self.word_edges[owner]:self.word_edges[owner + 1]]
             p = self.pair_order[self.pair_edges[owner]:self.pair_edges[owner + 1]]
-            local = place[self.first[p]] - self.word_edges[owner]
             rows.append((owner, batch, self.words[w].tobytes(), words[w].astype("<u4").tobytes(),
-                         local.astype("<u4").tobytes(), self.words[self.second[p]].tobytes(), pairs[p].astype("<u4").tobytes()))
+                         fan_out[w].astype("<u4").tobytes(), self.words[self.second[p]].tobytes(), pairs[p].astype("<u4").tobytes()))
         return pa.table([pa.array(c) for c in zip(*rows)], MESSAGE.names).cast(MESSAGE)
 
     def weights(self, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each word's count and failure weight and each pair's arc weight, from the owners' answers."""
-        count, failure, arc = np.zeros(len(self.words)), np.zeros(len(self.words)), np.zeros(len(self.first))
-        for owner, counts, failures, arcs in zip(*(answers[c].to_pylist() for c in ("owner", "counts", "failures", "arcs"))):
+        count, failure, uses = np.zeros(len(self.words)), np.zeros(len(self.words)), np.zeros(len(self.first))
+        for owner, counts, failures, pairs in zip(*(answers[c].to_pylist() for c in ("owner", "counts", "failures", "pairs"))):
             w = self.word_order[self.word_edges[owner]:self.word_edges[owner + 1]]
             count[w], failure[w] = np.frombuffer(counts, "<u8"), np.frombuffer(failures, "<f4")
-            arc[self.pair_order[self.pair_edges[owner]:self.pair_edges[owner + 1]]] = np.frombuffer(arcs, "<f4")
-        return count, failure, arc
+            uses[self.pair_order[self.pair_edges[owner]:self.pair_edges[owner + 1]]] = np.frombuffer(pairs, "<u4")
+        return count, failure, arc_weight(uses, count[self.first])
 
 
 MESSAGE = pa.schema(
-    [("owner", pa.int64()), ("batch", pa.int64())] + [(c, pa.binary()) for c in ("words", "word_counts", "firsts", "seconds", "pair_counts")]
+    [("owner", pa.int64()), ("batch", pa.int64())] + [(c, pa.binary()) for c in ("words", "word_counts", "fan_outs", "seconds", "pair_counts")]
 )
-MESSAGE_DDL = "owner bigint, batch bigint, words binary, word_counts binary, firsts binary, seconds binary, pair_counts binary"
-ANSWER_DDL = "owner bigint, batch bigint, counts binary, failures binary, arcs binary"
+MESSAGE_DDL = "owner bigint, batch bigint, words binary, word_counts binary, fan_outs binary, seconds binary, pair_counts binary"
+ANSWER_DDL = "owner bigint, batch bigint, counts binary, failures binary, pairs binary"
 
 
 def weigh(messages: pa.Table) -> pa.Table:
@@ -134,20 +137,19 @@ def weigh(messages: pa.Table) -> pa.Table:
         return np.concatenate(parts), np.cumsum([0, *map(len, parts)])
 
     words, word_edges = joined("words", "<u8")
-    firsts, pair_edges = joined("firsts", "<u4")
+    seconds, pair_edges = joined("seconds", "<u8")
     kinds, word = np.unique(words, return_inverse=True)
     count = np.bincount(word, joined("word_counts", "<u4")[0], len(kinds))
-    first = word[np.repeat(word_edges[:-1], np.diff(pair_edges)) + firsts]
-    keys = joined("seconds", "<u8")[0] ^ ((first + 1).astype(np.uint64) * MIX)
+    first = np.repeat(word, joined("fan_outs", "<u4")[0])
+    keys = seconds ^ ((first + 1).astype(np.uint64) * MIX)
     _, one, pair = np.unique(keys, return_index=True, return_inverse=True)
     uses = np.bincount(pair, joined("pair_counts", "<u4")[0], len(one))
-    arc = np.maximum(uses - DISCOUNT, 0) / np.maximum(count[first[one]], 1)
-    failure = 1 - np.bincount(first[one], arc, len(kinds))
+    failure = 1 - np.bincount(first[one], arc_weight(uses, count[first[one]]), len(kinds))
     out = []
     for i, (owner, batch) in enumerate(zip(messages["owner"].to_pylist(), messages["batch"].to_pylist())):
         w, p = word[word_edges[i]:word_edges[i + 1]], pair[pair_edges[i]:pair_edges[i + 1]]
-        out.append((owner, batch, count[w].astype("<u8").tobytes(), failure[w].astype("<f4").tobytes(), arc[p].astype("<f4").tobytes()))
-    return pa.table([pa.array(c) for c in zip(*out)], ["owner", "batch", "counts", "failures", "arcs"])
+        out.append((owner, batch, count[w].astype("<u8").tobytes(), failure[w].astype("<f4").tobytes(), uses[p].astype("<u4").tobytes()))
+    return pa.table([pa.array(c) for c in zip(*out)], ["owner", "batch", "counts", "failures", "pairs"])
 
 
 def score_texts(docs: DataFrame, training: Column, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
