@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from nearvote.llm import rans
 from nearvote.llm.files import list_files, open_file, write_binary
-from nearvote.llm.tokens import default_tokenizer, token_ids
+from nearvote.llm.tokens import default_tokenizer, word_ids
 from nearvote.session import job_folder
 from nearvote.sources.tables import table
 
@@ -28,19 +28,31 @@ HEAD = "<QQQ"  # bytes of the index, bytes of the coded ids, number of ids
 HEAD_SIZE = struct.calcsize(HEAD)
 
 
-def id_counts(ids: DataFrame) -> DataFrame:
+def encoded(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[tuple[int | None, bytes]]:
+    """Id and token ids of each document in batches of (doc_id, text)."""
+    words, end = word_ids(tokenizer), np.array([end_id], "<u4").tobytes()
+    for b in batches:
+        for doc_id, text in zip(b.column(0).to_pylist(), b.column(1)):
+            yield doc_id, words.encode(text.as_py()) + end
+
+
+def id_counts(rows: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """`id` and `count` over all documents, summed within each task first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
-        for b in batches:
-            part = np.bincount(np.frombuffer(b"".join(x.as_py() for x in b.column(0)), "<u4"), minlength=len(total))
-            part[:len(total)] += total
-            total = part
+        total = np.zeros(word_ids(tokenizer).tokenizer.get_vocab_size() + end_id + 1, np.int64)
+        held, size = [], 0
+        for _, ids in encoded(batches, tokenizer, end_id):
+            held.append(ids)
+            size += len(ids)
+            if size >= 4 * BLOCK_TOKENS:
+                total += np.bincount(np.frombuffer(b"".join(held), "<u4"), minlength=len(total))
+                held, size = [], 0
+        total += np.bincount(np.frombuffer(b"".join(held), "<u4"), minlength=len(total))
         used = np.flatnonzero(total)
         yield pa.record_batch([pa.array(used), pa.array(total[used])], ["id", "count"])
 
-    return ids.select("ids").mapInArrow(run, "id bigint, count bigint").groupBy("id").agg(F.sum("count").alias("count"))
+    return rows.mapInArrow(run, "id bigint, count bigint").groupBy("id").agg(F.sum("count").alias("count"))
 
 
 def _frequency_table(spark: SparkSession, folder: str) -> rans.Table:
@@ -56,7 +68,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, *, end_id: i
     files without blocks.
     """
     spark = docs.sparkSession
-    id_counts(token_ids(docs, tokenizer, end_id=end_id)).coalesce(1).write.parquet(f"{folder}/frequencies")
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    id_counts(rows, tokenizer, end_id).coalesce(1).write.parquet(f"{folder}/frequencies")
     codes = _frequency_table(spark, folder)
 
     def block(doc_ids: list[int | None], ids: list[bytes]) -> bytes:
@@ -73,19 +86,18 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, *, end_id: i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc_ids, ids, size = [], [], 0
-        for b in batches:
-            for doc_id, text_ids in zip(b.column(0).to_pylist(), b.column(1)):
-                doc_ids.append(doc_id)
-                ids.append(text_ids.as_py())
-                size += len(ids[-1]) // 4
-                if size >= BLOCK_TOKENS:
-                    yield pa.record_batch([pa.array([block(doc_ids, ids)], pa.binary())], ["block"])
-                    doc_ids, ids, size = [], [], 0
+        for doc_id, own in encoded(batches, tokenizer, end_id):
+            doc_ids.append(doc_id)
+            ids.append(own)
+            size += len(own) // 4
+            if size >= BLOCK_TOKENS:
+                yield pa.record_batch([pa.array([block(doc_ids, ids)], pa.binary())], ["block"])
+                doc_ids, ids, size = [], [], 0
         if ids:
             yield pa.record_batch([pa.array([block(doc_ids, ids)], pa.binary())], ["block"])
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    blocks = token_ids(ordered, tokenizer, end_id=end_id).mapInArrow(run, "block binary")
+    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    blocks = ordered.mapInArrow(run, "block binary")
     write_binary(blocks, F.col("block"), f"{folder}/blocks", end=BLOCK_END, rows_per_file=BLOCKS_PER_FILE)
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import unicodedata
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -12,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Words whose ids a Python worker remembers; it starts afresh when they are full.
-REMEMBERED_WORDS = 400_000
+#: Words that one generation of a worker's memory holds.
+REMEMBERED_WORDS = 200_000
 PUNCTUATION = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 
 
@@ -22,46 +24,66 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-class WordIds(dict):
-    """Ids of words, as little-endian unsigned 32-bit integers, encoded at first use.
+def _byte_letters() -> dict[int, int]:
+    """The character by which byte-level tokenizers show each byte: itself if visible, else one from 256 on."""
+    hidden = [*range(33), *range(127, 161), 173]
+    return {byte: 256 + i for i, byte in enumerate(hidden)}
 
-    The tokenizer must fold case, drop white space and keep each run of letters
-    apart from punctuation.  Then a text's ids are those of its words in a row,
-    and each distinct word is encoded once instead of at every place.
+
+BYTE_LETTERS = _byte_letters()
+
+
+class Memory(dict):
+    """Values made at first use.  When a generation is full, the last one is kept and older ones go."""
+
+    def __init__(self, make: Callable[[bytes], bytes]):
+        super().__init__()
+        self.make, self.older = make, {}
+
+    def __missing__(self, word: bytes) -> bytes:
+        value = self.older.get(word)
+        if value is None:
+            value = self.make(word)
+        if len(self) >= REMEMBERED_WORDS:
+            self.older = dict(self)
+            self.clear()
+        self[word] = value
+        return value
+
+
+class WordIds:
+    """Encodes texts to little-endian unsigned 32-bit ids, each distinct word once.
+
+    The tokenizer must fold case, drop white space, keep each run of letters apart from
+    punctuation and apply its model to a run's UTF-8 bytes.  Then a text's ids are those of
+    its words in a row.
     """
 
     def __init__(self, path: str):
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.stems: dict[bytes, bytes] = {}
+        self.stems = Memory(self.stem)
+        self.words = Memory(self.word)
 
     def whole(self, text: bytes) -> bytes:
         ids = self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids
         return np.array(ids, "<u4").tobytes()
 
     def stem(self, word: bytes) -> bytes:
-        ids = self.stems.get(word)
-        if ids is None:
-            if word.isalpha() and word.isascii():  # a run of plain letters is one unit of the BPE model
-                ids = np.array([t.id for t in self.tokenizer.model.tokenize(word.decode())], "<u4").tobytes()
-            else:
-                ids = self.whole(word)
-            if len(self.stems) >= REMEMBERED_WORDS:
-                self.stems.clear()
-            self.stems[word] = ids
-        return ids
-
-    def __missing__(self, word: bytes) -> bytes:
+        shown = word.decode("utf-8", "replace")
+        if not word.isascii():
+            letters = unicodedata.normalize("NFC", shown).lower()
+            latin = letters.isalpha() and max(letters) < "\u0250"
+            shown = letters.encode().decode("latin-1").translate(BYTE_LETTERS) if latin else ""
+        if shown.isalpha() or shown and not word.isascii():  # a run of letters is one unit of the model
+            return array("I", [t.id for t in self.tokenizer.model.tokenize(shown)]).tobytes()
+        return self.whole(word)
+
+    def word(self, word: bytes) -> bytes:
         stem = word.rstrip(PUNCTUATION)
         if len(stem) < len(word) and stem[-1:].isalnum():
-            ids = self.stem(stem) + self.stem(word[len(stem):])
-        else:
-            ids = self.stem(word)
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = ids
-        return ids
+            return self.stems[stem] + self.stems[word[len(stem):]]
+        return self.stems[word]
 
     def encode(self, text: bytes | None) -> bytes:
         """The ids of a UTF-8 text; null counts as empty."""
@@ -70,7 +92,7 @@ class WordIds(dict):
         folded = text.lower()
         if any(s in folded for s in self.special):
             return self.whole(text)
-        return b"".join(map(self.__getitem__, folded.split()))
+        return b"".join(map(self.words.__getitem__, folded.split()))
 
 
 @lru_cache(maxsize=2)
