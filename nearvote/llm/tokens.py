@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Words that one generation of a worker's memory holds.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 500_000
 PUNCTUATION = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 
 
