@@ -12,11 +12,10 @@ Plan shape
   Beyond that bound both sides are hashed into blocks and the block pairs are
   equi-joined, so every task scores one block of samples against one block of
   queries and no side is ever materialised whole in one place.
-* **Top-K without sorting all pairs.**  A first pass counts, per query, how many
-  samples lie at each squared distance (a partial hash aggregate on the map
-  side).  From those counts each query's K-th distance is known; a second pass
-  keeps only the pairs at or inside it, and only those few rows are ranked with a
-  window.  Ties at the cut survive the filter, so the tie rule stays exact.
+* **Top-K in one full pass.**  The K-th distance among some of the samples can't be
+  smaller than that among all.  So a first pass counts distances to an eighth of the
+  samples, and the full pass keeps only the pairs within that bound.  Spark limits
+  them to K rows per query in each task before it shuffles and ranks them.
 """
 
 from __future__ import annotations
@@ -35,6 +34,8 @@ from nearvote.sources.tables import spread
 DEFAULT_BROADCAST_QUERIES = 100_000
 # Size of a query block when the query side is too large to broadcast.
 DEFAULT_QUERY_BLOCK = 50_000
+# One in so many samples gives the first bound on each query's K-th distance.
+BOUND_SHARE = 8
 
 QVEC = "_qvec"
 SVEC = "_svec"
@@ -122,16 +123,14 @@ def distance_counts(pairs: DataFrame, group: Sequence[str] = ("query_id",), buck
 
 
 def cut_points(counts: DataFrame, k: int, group: Sequence[str] = ("query_id",)) -> DataFrame:
-    """The bucket holding each query's K-th nearest sample (the last bucket with fewer than K).
+    """The bucket holding each query's K-th nearest counted sample (null with fewer than K).
 
     Works on the distance counts, which hold at most one row per distinct
     distance of a query, so the window here is small.
     """
     w = Window.partitionBy(*group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = counts.withColumn("_cum", F.sum("samples").over(w))
-    return cum.groupBy(*group).agg(
-        F.coalesce(F.min(F.when(F.col("_cum") >= k, F.col("bucket"))), F.max("bucket")).alias("cut"),
-    )
+    return cum.groupBy(*group).agg(F.min(F.when(F.col("_cum") >= k, F.col("bucket"))).alias("cut"))
 
 
 def nearest(
@@ -147,7 +146,7 @@ def nearest(
     exclude: Column | None = None,
     broadcast_queries: int = DEFAULT_BROADCAST_QUERIES,
 ) -> DataFrame:
-    """The first `k` samples of every query by distance, then `tie_break` ascending.
+    """The first `k` samples of every query by similarity, then `tie_break` ascending.
 
     Returns the query and sample columns plus `d2`, `distance`, `similarity`
     and `rank` (1-based).  A query with fewer than `k` samples keeps them all.
@@ -159,24 +158,29 @@ def nearest(
     bucket_of = bucket or (lambda c: c)
     plan = pair_plan(queries, broadcast_queries)
     samples = spread(samples, sample_key)
+    some = samples.filter(F.pmod(F.xxhash64(*sample_key), F.lit(BOUND_SHARE)) == 0)
     pairs = scored_pairs(
-        samples, queries, distance, sample_key=sample_key, exclude=exclude, plan=plan, spread_samples=False
+        some, queries, distance, sample_key=sample_key, exclude=exclude, plan=plan, spread_samples=False
     )
     cuts = cut_points(distance_counts(pairs, group, bucket_of(F.col("d2"))), k, group)
-    # Second pass: attach each query's cut to the query row before pairing, so the
+    # Full pass: attach each query's cut to the query row before pairing, so the
     # filter runs inside the pair loop and only the rows near the top move on.
     # The query side with its cuts is small (it is broadcast or blocked like the
     # queries); checkpointing it keeps the first pass from running again.
     checkpoint_dir(queries.sparkSession)
-    q_cut = queries.join(cuts, list(group)).checkpoint(eager=True)
+    q_cut = queries.join(cuts, list(group), "left").checkpoint(eager=True)
     scored = scored_pairs(
         samples, q_cut, distance, sample_key=sample_key, exclude=exclude, plan=plan, spread_samples=False
     )
     # Exploding the one-element array keeps the optimizer from pushing the cut
     # filter into the join condition, where the distance would be generated a
     # second time per pair and the loop would outgrow the JIT compiler's limit.
-    near = scored.withColumn("d2", F.explode(F.array("d2"))).filter(bucket_of(F.col("d2")) <= F.col("cut"))
-    w = Window.partitionBy(*group).orderBy(F.col("d2"), *[F.col(c) for c in tie_break])
+    near = scored.withColumn("d2", F.explode(F.array("d2"))).filter(
+        F.col("cut").isNull() | (bucket_of(F.col("d2")) <= F.col("cut") + 1)
+    )
+    # Different squared distances can have the same similarity, which the next bucket may hold.
+    order = similarity_from_squared(F.col("d2")).desc()
+    w = Window.partitionBy(*group).orderBy(order, *[F.col(c) for c in tie_break])
     ranked = near.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).drop("cut")
     return with_similarity(ranked)
 

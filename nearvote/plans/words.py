@@ -32,7 +32,7 @@ def lines_of(text: Column | str) -> Column:
     null or empty text has none."""
     t = F.col(text) if isinstance(text, str) else text
     parts = F.split(t, LINE_BREAK, -1)
-    trailing = t.rlike("(\r\n|\r|\n)$")
+    trailing = t.endswith("\n") | t.endswith("\r")
     trimmed = F.when(trailing, F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
     return F.when(t.isNull() | (t == ""), F.array().cast("array<string>")).otherwise(trimmed)
 
