@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from nearvote.llm import rans
 from nearvote.llm.files import list_files, open_file, write_binary
-from nearvote.llm.tokens import default_tokenizer, word_ids
-from nearvote.session import job_folder
+from nearvote.llm.tokens import default_tokenizer, token_ids, word_ids
+from nearvote.session import checkpoint_dir, job_folder
 from nearvote.sources.tables import table
 
 BLOCK_TOKENS = 1 << 20
@@ -28,31 +28,22 @@ HEAD = "<QQQ"  # bytes of the index, bytes of the coded ids, number of ids
 HEAD_SIZE = struct.calcsize(HEAD)
 
 
-def encoded(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[tuple[int | None, bytes]]:
-    """Id and token ids of each document in batches of (doc_id, text)."""
-    words, end = word_ids(tokenizer), np.array([end_id], "<u4").tobytes()
-    for b in batches:
-        for doc_id, text in zip(b.column(0).to_pylist(), b.column(1)):
-            yield doc_id, words.encode(text.as_py()) + end
+def _highest_id(tokenizer: str, end_id: int) -> int:
+    return max(end_id, *word_ids(tokenizer).tokenizer.get_vocab().values())
 
 
-def id_counts(rows: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """`id` and `count` over all documents, summed within each task first."""
+def id_counts(tokens: DataFrame, width: int, highest: int) -> DataFrame:
+    """`id` and `count` over all `ids` (integers of `width` bytes), summed within each task first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(word_ids(tokenizer).tokenizer.get_vocab_size() + end_id + 1, np.int64)
-        held, size = [], 0
-        for _, ids in encoded(batches, tokenizer, end_id):
-            held.append(ids)
-            size += len(ids)
-            if size >= 4 * BLOCK_TOKENS:
-                total += np.bincount(np.frombuffer(b"".join(held), "<u4"), minlength=len(total))
-                held, size = [], 0
-        total += np.bincount(np.frombuffer(b"".join(held), "<u4"), minlength=len(total))
+        total = np.zeros(highest + 1, np.int64)
+        for b in batches:
+            ids = np.frombuffer(b"".join(b.column(0).to_pylist()), f"<u{width}")
+            total += np.bincount(ids, minlength=len(total))
         used = np.flatnonzero(total)
         yield pa.record_batch([pa.array(used), pa.array(total[used])], ["id", "count"])
 
-    return rows.mapInArrow(run, "id bigint, count bigint").groupBy("id").agg(F.sum("count").alias("count"))
+    return tokens.select("ids").mapInArrow(run, "id bigint, count bigint").groupBy("id").agg(F.sum("count").alias("count"))
 
 
 def _frequency_table(spark: SparkSession, folder: str) -> rans.Table:
@@ -65,38 +56,43 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, *, end_id: i
     """Encode all documents into `folder`, in ascending order of `doc_id`, nulls first.
 
     Null texts count as empty; repeated rows are stored each time; an empty table gives
-    files without blocks.
+    files without blocks.  Each text is tokenized once: its ids are checkpointed, as both
+    the frequencies and the blocks need them.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    id_counts(rows, tokenizer, end_id).coalesce(1).write.parquet(f"{folder}/frequencies")
+    checkpoint_dir(spark)
+    highest = _highest_id(tokenizer, end_id)
+    width = 2 if highest < 1 << 16 else 4
+    tokens = token_ids(docs, tokenizer, width=width, end_id=end_id).checkpoint()
+    id_counts(tokens, width, highest).coalesce(1).write.parquet(f"{folder}/frequencies")
     codes = _frequency_table(spark, folder)
 
     def block(doc_ids: list[int | None], ids: list[bytes]) -> bytes:
         index = pa.record_batch(
-            [pa.array(doc_ids, pa.int64()), pa.array([len(x) // 4 for x in ids], pa.int64())], ["doc_id", "tokens"]
+            [pa.array(doc_ids, pa.int64()), pa.array([len(x) // width for x in ids], pa.int64())], ["doc_id", "tokens"]
         )
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, index.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
             out.write_batch(index)
         listing = sink.getvalue().to_pybytes()
-        data = np.frombuffer(b"".join(ids), "<u4")
+        data = np.frombuffer(b"".join(ids), f"<u{width}")
         coded = rans.encode(data, codes)
         return struct.pack(HEAD, len(listing), len(coded), len(data)) + listing + coded
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc_ids, ids, size = [], [], 0
-        for doc_id, own in encoded(batches, tokenizer, end_id):
-            doc_ids.append(doc_id)
-            ids.append(own)
-            size += len(own) // 4
-            if size >= BLOCK_TOKENS:
-                yield pa.record_batch([pa.array([block(doc_ids, ids)], pa.binary())], ["block"])
-                doc_ids, ids, size = [], [], 0
+        for b in batches:
+            for doc_id, own in zip(b.column(0).to_pylist(), b.column(1)):
+                doc_ids.append(doc_id)
+                ids.append(own.as_py())
+                size += len(ids[-1]) // width
+                if size >= BLOCK_TOKENS:
+                    yield pa.record_batch([pa.array([block(doc_ids, ids)], pa.binary())], ["block"])
+                    doc_ids, ids, size = [], [], 0
         if ids:
             yield pa.record_batch([pa.array([block(doc_ids, ids)], pa.binary())], ["block"])
 
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     blocks = ordered.mapInArrow(run, "block binary")
     write_binary(blocks, F.col("block"), f"{folder}/blocks", end=BLOCK_END, rows_per_file=BLOCKS_PER_FILE)
 
