@@ -3,7 +3,8 @@
 import pytest
 from pyspark.errors import AnalysisException
 
-from nearvote.plans import jobs, recognition
+from nearvote.plans import images, jobs, recognition, resumed_runs, stages
+from nearvote.sources.tables import table
 
 
 def test_recognition_run_writes_and_refuses_to_overwrite(spark, tiny, tmp_path):
@@ -29,7 +30,27 @@ def test_word_count_lines_sorted_bytewise(spark, tiny, tmp_path):
     assert all(ln.rsplit(b"\t", 1)[1].isdigit() for ln in lines)
 
 
-def test_resume_is_idempotent(spark, tiny, tmp_path):
-    a = jobs.run_resume(spark, tiny, str(tmp_path / "a"))
-    b = jobs.run_resume(spark, tiny, str(tmp_path / "b"))
-    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+def test_resume_goes_on_from_written_stages(spark, tiny, tmp_path):
+    saved, stopped, whole = stages.saved_runs(spark, tiny), str(tmp_path / "stopped"), str(tmp_path / "whole")
+    resumed_runs.finish_runs(*saved, whole)
+    for stage in ("name_sd_sorted", "gfk_res"):
+        resumed_runs.finish_runs(*saved, stopped, until=stage)
+    # a stop before the commit leaves lines that must not count; these are made up for the test
+    spark.createDataFrame([(1, 1, "9")], resumed_runs.LINES).write.parquet(f"{stopped}/lines/stage=last_res/attempt=cut")
+    predictions = jobs.run_resume(spark, tiny, stopped)
+    rows = [sorted(map(str, resumed_runs.stored_stage_rows(spark, f).collect())) for f in (whole, stopped)]
+    assert rows[0] and rows[0] == rows[1]
+    assert sorted(map(str, predictions.collect())) == sorted(map(str, resumed_runs.run_predictions(*saved, whole).collect()))
+
+
+def test_image_and_bitmap_tables_read_back(spark, tiny, tmp_path):
+    jobs.run_binarize(spark, tiny, str(tmp_path / "bits"))
+    jobs.run_compact(spark, tiny, str(tmp_path / "compact"))
+    total = table(spark, tiny, "train_bitmaps").count()
+    counts = [spark.read.parquet(str(tmp_path / "compact" / n)).count() for n in ("samples", "quarantine")]
+    assert sum(counts) == total and counts[0]
+    bits = spark.read.parquet(str(tmp_path / "bits" / "train_bitmaps"))
+    assert sorted(bits.collect()) == sorted(images.binarize_training_images(spark, tiny).collect())
+    bad = spark.read.parquet(str(tmp_path / "bits" / "undecodable"))
+    pictures = table(spark, tiny, "train_images").union(table(spark, tiny, "query_images"))
+    assert bad.count() == pictures.filter("height <= 0").count()
