@@ -2,8 +2,8 @@
 
 Every vector starts with the nearest of those that random hyperplanes put beside it.  Then,
 round after round, each vector introduces its neighbours, and those that name it as
-theirs, to one another, and all keep the nearest they have met.  A query starts at a few
-vectors and follows the graph to ever nearer ones.  Building and search use vectors
+theirs, to one another, and all keep the nearest they have met.  A query starts at its own
+vector and a few others and follows the graph to ever nearer ones.  Building and search use vectors
 rounded to one byte per component; the final distances use the original ones.
 """
 
@@ -29,7 +29,7 @@ TAKEN = 8
 MOST_ROUNDS = 7
 #: Rounds end when fewer than this share of all neighbours are new.
 SETTLED = 0.03
-#: Vectors that a query keeps in view, where it starts, and how many it follows at a time.
+#: Vectors that a query keeps in view, where all start besides their own, and how many it follows at a time.
 BEAM, ENTRIES, STEP = 320, 128, 80
 #: Queries that search together; only their vectors are sent to the tasks.
 QUERY_BLOCK = 20_000
@@ -201,8 +201,12 @@ def _distances(rows: DataFrame, queries: np.ndarray) -> DataFrame:
     return rows.select("query", "node", "scale", "coarse").mapInArrow(run, "query int, node bigint, far float")
 
 
-def search(graph: DataFrame, queries: np.ndarray, *, beam: int = BEAM) -> DataFrame:
-    """For each row of `queries`, the nodes that it has in view after following the graph: `query`, `node`, `far`."""
+def search(graph: DataFrame, queries: np.ndarray, own: np.ndarray, *, beam: int = BEAM) -> DataFrame:
+    """For each row of `queries`, the nodes that it has in view after following the graph: `query`, `node`, `far`.
+
+    `own` has the node of each query.  The search starts there too, as groups far from all
+    others have no links to them.
+    """
     spark = graph.sparkSession
     vectors = graph.select("node", "scale", "coarse")
     links = graph.select("node", F.explode("near").alias("next"))
@@ -221,6 +225,8 @@ def search(graph: DataFrame, queries: np.ndarray, *, beam: int = BEAM) -> DataFr
 
     entries = vectors.orderBy(F.xxhash64("node"), "node").limit(ENTRIES)
     starts = entries.withColumn("query", F.explode(F.sequence(F.lit(0), F.lit(len(queries) - 1))))
+    at_home = pa.table({"query": pa.array(np.arange(len(own)), pa.int32()), "node": own})
+    starts = starts.select("query", "node", "scale", "coarse").union(spark.createDataFrame(at_home).join(vectors, "node").select("query", "node", "scale", "coarse"))
     view = nearest(_distances(starts, queries).withColumn("done", F.lit(False)))
     while not view.filter("go").isEmpty():
         met = view.filter("go").join(links, "node").select("query", F.explode("next").alias("node")).distinct()
@@ -247,6 +253,7 @@ def nearest_vectors(
     nodes = members.groupBy("vector").agg(F.min("vec_id").alias("node"), F.collect_list("vec_id").alias("members")).checkpoint()
     graph = build_graph(nodes)
     wanted = rows.join(queries.select(F.col(id_col).cast("bigint").alias("vec_id")).distinct(), "vec_id")
+    wanted = wanted.join(nodes.select("vector", "node"), "vector").checkpoint()
     blocks = math.ceil(wanted.count() / QUERY_BLOCK)
     found = None
     for block in range(blocks):
@@ -255,7 +262,7 @@ def nearest_vectors(
             continue
         ids = own["vec_id"].to_numpy()
         v = own["vector"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-        part = _ranked(search(graph, v.astype("<f4")).join(nodes, "node"), ids, v, k)
+        part = _ranked(search(graph, v.astype("<f4"), own["node"].to_numpy()).join(nodes, "node"), ids, v, k)
         found = part if found is None else found.union(part)
     return spark.createDataFrame([], RESULT) if found is None else found
 

@@ -1,7 +1,9 @@
 """Neighbours found through the graph against distances to all vectors."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from nearvote.llm.neighbour_graph import nearest_vectors
 
@@ -29,6 +31,24 @@ def test_recall_and_exact_scores(spark):
     assert right >= 9.5 * len(asked)
 
 
+def recall(spark, v, asked):
+    """The share of the 10 nearest of each row in `asked` that is found."""
+    df = spark.createDataFrame(pa.table({"vec_id": np.arange(len(v)), "embedding": list(v)}))
+    got = nearest_vectors(df, df.filter(F.col("vec_id").isin(asked)), 10).toPandas()
+    right = 0
+    for q, found in got.groupby("query_id"):
+        d = ((v.astype(float) - v[q].astype(float)) ** 2).sum(1)
+        d[q] = np.inf
+        right += len(set(np.argsort(d)[:10]) & set(found.vec_id))
+    return right / len(asked) / 10
+
+
+def test_separated_groups(spark):
+    rng = np.random.default_rng(5)
+    v = (np.repeat(rng.normal(size=(300, 16)) * 100, 40, axis=0) + rng.normal(size=(12_000, 16))).astype("f4")
+    assert recall(spark, v, list(range(0, 12_000, 200))) >= 0.98
+
+
 def test_few_or_no_vectors(spark):
     df = spark.createDataFrame([(100, [1.0, 0.0]), (3, [0.0, 1.0]), (2, [0.0, 1.0])], "vec_id bigint, embedding array<float>")
     got = nearest_vectors(df, df.filter("vec_id = 100"), 10).orderBy("rank").collect()
