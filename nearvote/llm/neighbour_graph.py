@@ -3,8 +3,8 @@
 Every vector starts with the nearest of those that random hyperplanes put beside it.  Then,
 round after round, each vector introduces its neighbours, and those that name it as
 theirs, to one another, and all keep the nearest they have met.  A query starts at its own
-vector and a few others and follows the graph to ever nearer ones.  Building and search use vectors
-rounded to one byte per component; the final distances use the original ones.
+vector and a few others and follows the graph to ever nearer ones.  All distances are those
+of the original vectors, so that near copies keep their order however close they are.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ BEAM, ENTRIES, STEP = 320, 128, 80
 QUERY_BLOCK = 20_000
 CHUNK_ROWS = 50_000
 
-GRAPH = "node bigint, scale float, coarse binary, near array<bigint>, far array<float>, fresh int"
+GRAPH = "node bigint, packed binary, near array<bigint>, far array<double>, fresh int"
 
 
 def _complete(batches: Iterator[pa.RecordBatch], least_rows: int = CHUNK_ROWS) -> Iterator[pa.Table]:
@@ -57,13 +57,15 @@ def _complete(batches: Iterator[pa.RecordBatch], least_rows: int = CHUNK_ROWS) -
         yield pa.Table.from_batches(held)
 
 
-def _matrix(coarse: pa.ChunkedArray, scale: np.ndarray) -> np.ndarray:
-    parts = b"".join(x.as_py() for x in coarse)
-    return np.frombuffer(parts, np.int8).reshape(len(scale), -1).astype(np.float32) * scale[:, None]
+def _matrix(packed: pa.ChunkedArray | pa.Array, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(x.as_py() for x in packed), kind).reshape(len(packed), -1)
 
 
-def _squared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.maximum((a * a).sum(1)[:, None] + (b * b).sum(1)[None] - 2 * a @ b.T, 0)
+def _squared(v: np.ndarray, centre: np.ndarray) -> np.ndarray:
+    """Squared distances between all rows, most precise for those near `centre`."""
+    v = v - centre.astype(float)
+    size = (v * v).sum(1)
+    return np.maximum(size[:, None] + size[None] - 2 * v @ v.T, 0)
 
 
 def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
@@ -71,37 +73,49 @@ def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
 
 
 def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """`vec_id` and `vector` (doubles) of the rows that have both, of the commonest length, finite and not all zero."""
-    rows = vectors.select(F.col(id_col).cast("bigint").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    """`vec_id` and `vector` (floats if they are stored so, else doubles) of the rows that have both, of the commonest length, finite and not all zero."""
+    kind = "array<float>" if vectors.select(vector_col).dtypes[0][1] == "array<float>" else "array<double>"
+    rows = vectors.select(F.col(id_col).cast("bigint").alias("vec_id"), F.col(vector_col).cast(kind).alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     rows = rows.filter("vec_id is not null and size(vector) > 0").filter(finite & F.exists("vector", lambda x: x != 0))
     common = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
     return rows.filter(F.size("vector") == (common.n if common else 0)).distinct()
 
 
-def _coarse(vectors: DataFrame, seed: int) -> DataFrame:
-    """`node`, `scale`, `coarse` and, for each random order, the vector's `codes`."""
+def _packed(vectors: DataFrame, seed: int) -> DataFrame:
+    """`node`, `packed` (the vector's bytes) and, for each random order, the vector's `codes`.
+
+    A code has the bits of the vector's distances from random planes, the first bit of all
+    planes before the second.  So it begins with the sides of the planes on which the vector
+    lies, and its later bits also tell near copies apart that are on the same sides.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             if b.num_rows:
                 v = b.column(1).flatten().to_numpy().reshape(b.num_rows, -1)
-                scale = np.maximum(np.abs(v).max(1), 1e-300) / 127
                 planes = np.random.default_rng(seed).normal(size=(v.shape[1], ORDERS * PLANES))
-                bits = (v @ planes > 0).reshape(-1, ORDERS, PLANES)
-                codes = (bits @ (1 << np.arange(PLANES))).astype("<i4")
-                small = np.rint(v / scale[:, None]).astype(np.int8)
+                away = (v.astype(float) @ planes).astype(">f8").view(np.uint8)
+                bits = np.unpackbits(away.reshape(-1, PLANES, 8), axis=2).swapaxes(1, 2)
+                codes = np.packbits(bits.reshape(len(bits), -1), axis=1)
+                each = pa.array([x.tobytes() for x in codes], pa.binary())
+                ends = pa.array(np.arange(0, len(codes) + 1, ORDERS), pa.int32())
                 yield pa.record_batch(
-                    [b.column(0), pa.array(scale.astype("<f4")), pa.array([x.tobytes() for x in small], pa.binary()),
-                     _lists(codes.ravel(), np.full(len(codes), ORDERS))], ["node", "scale", "coarse", "codes"],
+                    [b.column(0), pa.array([x.tobytes() for x in v], pa.binary()), pa.ListArray.from_arrays(ends, each)],
+                    ["node", "packed", "codes"],
                 )
 
-    return vectors.select("node", "vector").mapInArrow(run, "node bigint, scale float, coarse binary, codes array<int>")
+    return vectors.select("node", "vector").mapInArrow(run, "node bigint, packed binary, codes array<binary>")
+
+
+def _kind(vectors: DataFrame) -> str:
+    """numpy's type of the components of `vector`."""
+    return "<f4" if dict(vectors.dtypes)["vector"] == "array<float>" else "<f8"
 
 
-def _nearest_in(ids: np.ndarray, v: np.ndarray, most: int, within: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _nearest_in(ids: np.ndarray, v: np.ndarray, centre: np.ndarray, most: int, within: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each vector, the ids of up to `most` others nearer than `within`: flat ids, distances and their number."""
-    d = _squared(v, v)
+    d = _squared(v, centre)
     d[(ids[:, None] == ids[None]) | (d >= within[:, None])] = np.inf
     most = min(most, len(ids))
     top = np.argpartition(d, most - 1, axis=1)[:, :most]
@@ -116,11 +130,11 @@ def _keep_nearest(rows: DataFrame, most: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in _complete(batches):
             node = t["node"].to_numpy()
-            owner = np.flatnonzero(t["coarse"].is_valid().to_numpy())
+            owner = np.flatnonzero(t["packed"].is_valid().to_numpy())
             near, far = t["near"].combine_chunks(), t["far"].combine_chunks()
             length = near.value_lengths().to_numpy()
             who, other, d = np.repeat(node, length), near.flatten().to_numpy(), far.flatten().to_numpy()
-            old = np.repeat(t["coarse"].is_valid().to_numpy(), length)
+            old = np.repeat(t["packed"].is_valid().to_numpy(), length)
             order = np.lexsort((~old, other, d, who))
             who, other, d, old = who[order], other[order], d[order], old[order]
             again = np.zeros(len(who), bool)
@@ -133,8 +147,8 @@ def _keep_nearest(rows: DataFrame, most: int) -> DataFrame:
             fresh = np.bincount(np.searchsorted(names, who), ~old, len(names)).astype("<i4")
             n = np.searchsorted(who, names, side="right") - np.searchsorted(who, names)
             yield from pa.table(
-                [names, t["scale"].take(pa.array(owner)), t["coarse"].take(pa.array(owner)), _lists(other, n), _lists(d, n), fresh],
-                ["node", "scale", "coarse", "near", "far", "fresh"],
+                [names, t["packed"].take(pa.array(owner)), _lists(other, n), _lists(d, n), fresh],
+                ["node", "packed", "near", "far", "fresh"],
             ).combine_chunks().to_batches()
 
     return rows.repartition("node").sortWithinPartitions("node").mapInArrow(run, GRAPH)
@@ -143,44 +157,47 @@ def _keep_nearest(rows: DataFrame, most: int) -> DataFrame:
 def _met(node: np.ndarray, found: tuple[np.ndarray, np.ndarray, np.ndarray]) -> pa.RecordBatch:
     ids, far, n = found
     some = n > 0
-    return pa.record_batch([pa.array(node[some]), _lists(ids, n[some]), _lists(far.astype("<f4"), n[some])], ["node", "near", "far"])
+    return pa.record_batch([pa.array(node[some]), _lists(ids, n[some]), _lists(far, n[some])], ["node", "near", "far"])
 
 
-MET = "node bigint, near array<bigint>, far array<float>"
+MET = "node bigint, near array<bigint>, far array<double>"
 
 
 def build_graph(vectors: DataFrame, *, neighbours: int = NEIGHBOURS, seed: int = 7) -> DataFrame:
     """The neighbour graph of `vectors` (node, vector), as rows of GRAPH."""
     checkpoint_dir(vectors.sparkSession)
-    nodes = _coarse(vectors, seed).checkpoint()
+    kind = _kind(vectors)
+    nodes = _packed(vectors, seed).checkpoint()
 
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for at in range(0, b.num_rows, LEAF):
                 part = b.slice(at, LEAF)
                 ids = part.column(0).to_numpy()
-                v = _matrix(part.column(2), part.column(1).to_numpy())
-                yield _met(ids, _nearest_in(ids, v, neighbours, np.full(len(ids), np.inf)))
+                v = _matrix(part.column(1), kind)
+                yield _met(ids, _nearest_in(ids, v, v[len(v) // 2], neighbours, np.full(len(ids), np.inf)))
 
     def introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in _complete(batches):
             host, ids, radius = (t[c].to_numpy() for c in ("host", "node", "radius"))
-            v = _matrix(t["coarse"], t["scale"].to_numpy())
+            v = _matrix(t["packed"], kind)
             edges = np.append(np.flatnonzero(np.diff(host, prepend=host[0] - 1)), len(host)).tolist()
-            met = [_nearest_in(ids[a:b], v[a:b], TAKEN, radius[a:b]) for a, b in zip(edges, edges[1:])]
+            home = np.flatnonzero(host == ids)  # each host is among its guests
+            met = [_nearest_in(ids[a:b], v[a:b], v[h], TAKEN, radius[a:b]) for a, b, h in zip(edges, edges[1:], home)]
             yield _met(ids, tuple(np.concatenate(x) for x in zip(*met)))
 
-    empty = nodes.select("node", "scale", "coarse", F.expr("cast(array() as array<bigint>)").alias("near"), F.expr("cast(array() as array<float>)").alias("far"))
-    order = nodes.select("node", "scale", "coarse", F.posexplode("codes").alias("order", "code"))
+    empty = nodes.select("node", "packed", F.expr("cast(array() as array<bigint>)").alias("near"), F.expr("cast(array() as array<double>)").alias("far"))
+    order = nodes.select("node", "packed", F.posexplode("codes").alias("order", "code"))
     first = order.repartitionByRange("order", "code", "node").sortWithinPartitions("order", "code", "node").mapInArrow(leaves, MET)
     graph = _keep_nearest(empty.unionByName(first, allowMissingColumns=True), neighbours).checkpoint()
     for _ in range(MOST_ROUNDS):
         named = graph.select(F.col("node").alias("host"), F.explode("near").alias("node"))
         turn = Window.partitionBy("node").orderBy(F.xxhash64("host", "node"), "host")
         naming = named.withColumn("turn", F.row_number().over(turn)).filter(F.col("turn") <= neighbours)
-        pairs = named.union(naming.select(F.col("node").alias("host"), F.col("host").alias("node"))).distinct()
-        radius = F.when(F.size("far") < neighbours, F.lit(float("inf"))).otherwise(F.array_max("far")).cast("float")
-        guests = pairs.join(graph.select("node", "scale", "coarse", radius.alias("radius")), "node").select("host", "node", "scale", "coarse", "radius")
+        itself = graph.select(F.col("node").alias("host"), "node")
+        pairs = named.union(naming.select(F.col("node").alias("host"), F.col("host").alias("node"))).union(itself).distinct()
+        radius = F.when(F.size("far") < neighbours, F.lit(float("inf"))).otherwise(F.array_max("far"))
+        guests = pairs.join(graph.select("node", "packed", radius.alias("radius")), "node").select("host", "node", "packed", "radius")
         met = guests.repartition("host").sortWithinPartitions("host").mapInArrow(introduce, MET)
         graph = _keep_nearest(graph.drop("fresh").unionByName(met, allowMissingColumns=True), neighbours).checkpoint()
         total = graph.agg(F.sum("fresh").alias("fresh"), F.sum(F.size("near")).alias("all")).first()
@@ -190,15 +207,15 @@ def build_graph(vectors: DataFrame, *, neighbours: int = NEIGHBOURS, seed: int =
 
 
 def _distances(rows: DataFrame, queries: np.ndarray) -> DataFrame:
-    """`query` (place in the block), `node` and `far` for rows with `query`, `node`, `scale` and `coarse`."""
+    """`query` (place in the block), `node` and `far` for rows with `query`, `node` and `packed`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             if b.num_rows:
-                away = _matrix(b.column(3), b.column(2).to_numpy()) - queries[b.column(0).to_numpy()]
+                away = _matrix(b.column(2), queries.dtype.str).astype(float) - queries[b.column(0).to_numpy()]
                 yield pa.record_batch([b.column(0), b.column(1), pa.array((away * away).sum(1))], ["query", "node", "far"])
 
-    return rows.select("query", "node", "scale", "coarse").mapInArrow(run, "query int, node bigint, far float")
+    return rows.select("query", "node", "packed").mapInArrow(run, "query int, node bigint, far double")
 
 
 def search(graph: DataFrame, queries: np.ndarray, own: np.ndarray, *, beam: int = BEAM) -> DataFrame:
@@ -208,7 +225,7 @@ def search(graph: DataFrame, queries: np.ndarray, own: np.ndarray, *, beam: int
     others have no links to them.
     """
     spark = graph.sparkSession
-    vectors = graph.select("node", "scale", "coarse")
+    vectors = graph.select("node", "packed")
     links = graph.select("node", F.explode("near").alias("next"))
     turn = Window.partitionBy("next").orderBy(F.xxhash64("node", "next"), "node")
     back = links.withColumn("turn", F.row_number().over(turn)).filter(F.col("turn") <= NEIGHBOURS)
@@ -226,7 +243,7 @@ def search(graph: DataFrame, queries: np.ndarray, own: np.ndarray, *, beam: int
     entries = vectors.orderBy(F.xxhash64("node"), "node").limit(ENTRIES)
     starts = entries.withColumn("query", F.explode(F.sequence(F.lit(0), F.lit(len(queries) - 1))))
     at_home = pa.table({"query": pa.array(np.arange(len(own)), pa.int32()), "node": own})
-    starts = starts.select("query", "node", "scale", "coarse").union(spark.createDataFrame(at_home).join(vectors, "node").select("query", "node", "scale", "coarse"))
+    starts = starts.unionByName(spark.createDataFrame(at_home).join(vectors, "node"))
     view = nearest(_distances(starts, queries).withColumn("done", F.lit(False)))
     while not view.filter("go").isEmpty():
         met = view.filter("go").join(links, "node").select("query", F.explode("next").alias("node")).distinct()
@@ -262,7 +279,7 @@ def nearest_vectors(
             continue
         ids = own["vec_id"].to_numpy()
         v = own["vector"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-        part = _ranked(search(graph, v.astype("<f4"), own["node"].to_numpy()).join(nodes, "node"), ids, v, k)
+        part = _ranked(search(graph, v, own["node"].to_numpy()).join(nodes, "node"), ids, v, k)
         found = part if found is None else found.union(part)
     return spark.createDataFrame([], RESULT) if found is None else found
 
@@ -277,7 +294,7 @@ def _ranked(rows: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int) -> Da
         for b in batches:
             if b.num_rows:
                 q = b.column(0).to_numpy()
-                away = b.column(1).flatten().to_numpy().reshape(len(q), -1) - queries[q]
+                away = b.column(1).flatten().to_numpy().reshape(len(q), -1).astype(float) - queries[q]
                 yield pa.record_batch([pa.array(ids[q]), b.column(2), pa.array(np.sqrt((away * away).sum(1)))], ["query_id", "members", "score"])
 
     measured = rows.select("query", "vector", "members").mapInArrow(run, "query_id bigint, members array<bigint>, score double")

@@ -49,6 +49,14 @@ def test_separated_groups(spark):
     assert recall(spark, v, list(range(0, 12_000, 200))) >= 0.98
 
 
+@pytest.mark.parametrize("apart", [1e-3, 1e-5])
+def test_many_near_copies(spark, apart):
+    rng = np.random.default_rng(6)
+    near = rng.normal(size=64) + apart * rng.normal(size=(3000, 64))
+    v = np.concatenate([near, rng.normal(size=(1000, 64))]).astype("f4")
+    assert recall(spark, v, list(range(0, 3000, 100))) >= 0.95
+
+
 def test_few_or_no_vectors(spark):
     df = spark.createDataFrame([(100, [1.0, 0.0]), (3, [0.0, 1.0]), (2, [0.0, 1.0])], "vec_id bigint, embedding array<float>")
     got = nearest_vectors(df, df.filter("vec_id = 100"), 10).orderBy("rank").collect()
