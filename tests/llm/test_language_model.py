@@ -4,6 +4,8 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +48,14 @@ def test_against_dictionaries(doc_rows, monkeypatch, batch_bytes):
         assert a[:5] == b[:5] and a[5:] == pytest.approx(b[5:], rel=1e-5)
 
 
+def test_pairs_of_a_frequent_word_are_spread():
+    texts = pa.chunked_array([[" ".join(f"the w{k}" for k in range(8000)).encode()]])
+    frequent = np.array([language_model.token_hashes(b"the")[0]])
+    sent = language_model.Batch(texts, 8, frequent).messages(0, np.array([True])).to_pylist()
+    sizes = [sum(len(x) for x in row.values() if isinstance(x, bytes)) for row in sent]
+    assert max(sizes) < sum(sizes) / 4
+
+
 def test_word_order_is_learned(doc_rows):
     rows = [(i, "a b c d " * 20) for i in range(8)] + [(10, "a b c d a b c d"), (11, "d c b a d c b a")]
     by_id = {r.doc_id: r for r in language_model.score_texts(doc_rows(rows), F.col("doc_id") < 10).collect()}
