@@ -1,8 +1,9 @@
-"""Token ids of whole texts, for tokenizers that drop white space."""
+"""Token ids of whole texts: each distinct word goes through the tokenizer once per worker."""
 
 from __future__ import annotations
 
 import os
+import re
 import unicodedata
 from array import array
 from collections.abc import Callable, Iterator
@@ -31,16 +32,17 @@ def _byte_letters() -> dict[int, int]:
 
 
 BYTE_LETTERS = _byte_letters()
+SHOWN_SPACE = chr(BYTE_LETTERS[32])
 
 
 class Memory(dict):
     """Values made at first use.  When a generation is full, the last one is kept and older ones go."""
 
-    def __init__(self, make: Callable[[bytes], bytes]):
+    def __init__(self, make: Callable[[bytes | str], bytes | None]):
         super().__init__()
         self.make, self.older = make, {}
 
-    def __missing__(self, word: bytes) -> bytes:
+    def __missing__(self, word: bytes | str) -> bytes | None:
         value = self.older.get(word)
         if value is None:
             value = self.make(word)
@@ -101,6 +103,69 @@ def word_ids(path: str) -> WordIds:
     return WordIds(path)
 
 
+# White space as the Unicode property has it, for a character class.
+WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: A word with the space before it, or white space up to such a space.
+UNITS = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
+LEADING_WHITE = re.compile(f"[{WHITE}]")
+MARKS = PUNCTUATION.decode()
+
+
+class ByteLevelIds:
+    """Encodes texts to little-endian unsigned 32-bit ids, for byte-level tokenizers.
+
+    The tokenizer must keep each word with the one space before it and apart from other white
+    space, split words before punctuation, and apply its model to the UTF-8 bytes of letters.
+    """
+
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.stems = Memory(self.stem)
+        self.after_space = Memory(self.spaced)
+
+    def whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def stem(self, unit: str) -> bytes:
+        if unit.lstrip(" ").isalpha():  # a run of letters is one unit of the model
+            shown = unit.replace(" ", SHOWN_SPACE) if unit.isascii() else unit.encode().decode("latin-1").translate(BYTE_LETTERS)
+            return array("I", [t.id for t in self.tokenizer.model.tokenize(shown)]).tobytes()
+        return self.whole(unit)
+
+    def unit(self, unit: str) -> bytes:
+        stem = unit.rstrip(MARKS)
+        if len(stem) < len(unit) and stem[-1:].isalpha():
+            return self.stems[stem] + self.stems[unit[len(stem):]]
+        return self.stems[unit]
+
+    def spaced(self, word: str) -> bytes | None:
+        """The ids of a space and what follows it up to the next; none if the space belongs to other white space."""
+        if word.isalpha():
+            return self.stem(" " + word)
+        if not word or LEADING_WHITE.match(word):
+            return None
+        return b"".join(map(self.unit, UNITS.findall(" " + word)))
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a text; null counts as empty."""
+        if not text:
+            return b""
+        if any(s in text for s in self.special):
+            return self.whole(text)
+        first, *words = text.split(" ")
+        ids = list(map(self.after_space.__getitem__, words))
+        if None in ids:
+            return b"".join(map(self.unit, UNITS.findall(text)))
+        return b"".join(map(self.unit, UNITS.findall(first))) + b"".join(ids)
+
+
+@lru_cache(maxsize=2)
+def byte_level_ids(path: str) -> ByteLevelIds:
+    """One byte-level tokenizer for each file and Python worker."""
+    return ByteLevelIds(path)
+
+
 def token_ids(
     docs: DataFrame, tokenizer: str, *, width: int = 4, end_id: int | None = None, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
