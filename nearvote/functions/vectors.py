@@ -94,6 +94,42 @@ def pack_digits(digits: Column | str, dim: int) -> Column:
     return F.pandas_udf(packer(dim), packed_type(dim))(s)
 
 
+def stored_words(vector: str, dim: int) -> Column:
+    """The digits of a packed vector as an array: one word for each 64 digits of a 0/1 vector, four for others.
+
+    Equal arrays mean equal digits.
+    """
+    words = [F.col(f"{vector}.{name}") for name in word_fields(dim)]
+    return F.when(F.col(f"{vector}.binary"), F.array(*words[:n_words(dim)])).otherwise(F.array(*words))
+
+
+def vector_of_words(words: str, squares: str, dim: int) -> Column:
+    """The packed vector that `stored_words` stored; `squares` is the column with its `sq`."""
+    binary = F.size(words) == n_words(dim)
+    fields = [F.coalesce(F.get(words, F.lit(i)), F.lit(0).cast("bigint")).alias(name) for i, name in enumerate(word_fields(dim))]
+    return F.struct(binary.alias("binary"), F.col(squares).alias("sq"), *fields)
+
+
+def digits_of_words(words: str, dim: int) -> Column:
+    """The digit string that `stored_words` stored."""
+    width, word_bits = n_words(dim), WORD_BITS
+
+    def unpack(packed):
+        import numpy as np
+        import pandas as pd
+
+        out = []
+        for w in packed:
+            bits = np.unpackbits(np.asarray(w, dtype=">i8").view(np.uint8)).reshape(-1, width, word_bits)
+            last = dim - (width - 1) * word_bits  # the last word holds its digits in its lowest bits
+            planes = np.concatenate([bits[:, :-1].reshape(len(bits), -1), bits[:, -1, -last:]], axis=1)
+            digits = (planes << np.arange(len(planes), dtype=np.uint8)[:, None]).sum(axis=0) + ord("0")
+            out.append(digits.astype(np.uint8).tobytes().decode("ascii"))
+        return pd.Series(out, dtype=object)
+
+    return F.pandas_udf(unpack, "string")(F.col(words))
+
+
 def pack_bits(bits: list[Column]) -> Column:
     """Pack a list of 0/1 integer columns (at most 64 per word) into the same struct layout."""
     dim = len(bits)
