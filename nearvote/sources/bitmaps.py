@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from nearvote.functions.names import decode_name, first_char
 from nearvote.functions.vectors import BINARY_FLAG, binary_flag, pack_digits
+from nearvote.sources.numbered import read_numbered_lines
 from nearvote.sources.tables import spread
 
 DIM = 400
@@ -41,17 +42,15 @@ def digit_features(bitmap: Column | str) -> Column:
 
 
 def read_bitmap_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder of bitmap text files into `line_id, file_name, line_no, value`.
+    """A folder of bitmap text files as lines, for samples or queries.
 
-    Files are read line by line and stay splittable, so one huge merged file is
-    spread over many tasks; `line_no` is therefore not known and left null.
+    Columns: line_id, file_name, line_no, value, written_at and arrived_at.  Both times are the
+    file's modification time, so a file written again replaces its earlier version.
     """
-    df = spark.read.text(path)
+    df = read_numbered_lines(spark, path)
     return df.select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.lit(None).cast("int").alias("line_no"),
-        F.regexp_replace(F.col("value"), "\r$", "").alias("value"),
+        "line_id", "file_name", F.col("line_no").cast("int").alias("line_no"), F.regexp_replace("value", "\r$", "").alias("value"),
+        F.col("modified_at").alias("written_at"), F.col("modified_at").alias("arrived_at"),
     )
 
 

@@ -1,24 +1,47 @@
 """Jobs that write outputs: layout, order and refusal to overwrite."""
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
-from nearvote.plans import images, jobs, recognition, resumed_runs, stages
+from nearvote.plans import bitmap_profiles, images, jobs, recognition, resumed_runs, stages
 from nearvote.sources.tables import table
 
 
 def test_recognition_run_writes_and_refuses_to_overwrite(spark, tiny, tmp_path):
     out = str(tmp_path / "run")
     pred = jobs.run_recognition(spark, tiny, out)
-    assert sorted(p.name for p in (tmp_path / "run").iterdir()) == ["predictions", "quarantine", "stages"]
+    assert sorted(p.name for p in (tmp_path / "run").iterdir()) == ["predictions", "quarantine", "stages", "votes"]
     expected = recognition.classify_query_bitmaps(spark, tiny)
     assert sorted(map(tuple, pred.collect())) == sorted(map(tuple, expected.collect()))
     stage_dirs = sorted(p.name for p in (tmp_path / "run" / "stages").iterdir() if p.is_dir())
     assert stage_dirs == ["stage=gfk_res", "stage=last_res", "stage=name_sd", "stage=name_sd_sorted"]
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileExistsError):
         jobs.run_recognition(spark, tiny, out)
 
 
+def test_a_failed_run_leaves_nothing(spark, tiny, tmp_path):
+    samples, queries = recognition.inputs(spark, tiny)
+    bad = samples.select(F.raise_error(F.lit("made to fail")).cast("string").alias("reason"))
+    out = str(tmp_path / "run")
+    with pytest.raises(Exception, match="made to fail"):
+        jobs.write_run(samples, queries, bad, out)
+    assert list(tmp_path.iterdir()) == []
+    jobs.write_run(samples, queries, samples.select("line_id").limit(0), out)
+    assert [p.name for p in tmp_path.iterdir()] == ["run"]
+
+
+def test_run_outputs_are_listed(spark, tiny):
+    rows = {(r.output, r.name): (r.records, r.prediction) for r in jobs.recognition_run_outputs(spark, tiny).collect()}
+    votes = {r.query_id: r.prediction for r in recognition.classify_query_bitmaps(spark, tiny).collect()}
+    samples = recognition.inputs(spark, tiny)[0].count()
+    for q, label in votes.items():
+        assert rows["predictions", q] == rows["last_res", q] == (1, label)
+        assert rows["name_sd", q] == rows["name_sd_sorted", q] == (samples, None)
+    bad = bitmap_profiles.bitmap_quarantine(spark, tiny).count()
+    assert sum(n for (output, _), (n, _) in rows.items() if output == "quarantine") == bad
+    assert len(rows) - sum(o == "quarantine" for o, _ in rows) == 5 * len(votes)
+
+
 def test_word_count_lines_sorted_bytewise(spark, tiny, tmp_path):
     out = tmp_path / "wc"
     jobs.run_word_count(spark, tiny, str(out))
