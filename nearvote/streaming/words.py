@@ -2,9 +2,8 @@
 
 The count is a streaming aggregation: Spark keeps the per-word counts in its
 state store under the checkpoint, so a restarted query resumes from the last
-committed batch.  After every batch the full counts are written as a new
-version of the output table (`<out>/batch=<id>`), which makes a repeated batch
-harmless.
+committed batch.  Each batch replaces the counts of its own words in the output
+store; a batch that Spark delivers again finds its version there and is skipped.
 """
 
 from __future__ import annotations
@@ -13,16 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from nearvote.plans.words import count_words
-from nearvote.streaming.recognition import _write_version, latest
+from nearvote.session import checkpoint_dir
+from nearvote.sources.keyed_store import KeyedStore, Table
 
-COUNTS = "counts"
-COUNT_SCHEMA = "word string, count bigint"
+TABLES = {"counts": Table("word string, count bigint", "word")}
 
 
 def start_word_count_stream(
     spark: SparkSession,
     source: str,
-    schema: str,
+    schema,
     out: str,
     checkpoint: str,
     files_per_batch: int = 1,
@@ -30,16 +29,17 @@ def start_word_count_stream(
 ) -> StreamingQuery:
     """Count words of the `value` column of Parquet files landing in `source`."""
     lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-    counts = count_words(lines)
-    writer = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(lambda df, bid: _write_version(df, out, COUNTS, bid))
-        .option("checkpointLocation", checkpoint)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    store = KeyedStore(spark, out, TABLES)
+    checkpoint_dir(spark)
+
+    def merge(counts: DataFrame, version: int) -> None:
+        if version > store.version():
+            counts = counts.checkpoint()  # one pass over the stream's state
+            store.update(version, {"counts": (counts, counts)})
+
+    writer = count_words(lines).writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def current_counts(spark: SparkSession, out: str) -> DataFrame:
-    return latest(spark, out, COUNTS, COUNT_SCHEMA)
+    return KeyedStore(spark, out, TABLES).read("counts")

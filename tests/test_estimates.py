@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nearvote.plans import images, recognition, words
+from nearvote.sources.keyed_store import KeyedStore
 
 
 def test_distinct_word_estimates_within_two_percent(spark, small):
@@ -45,13 +46,14 @@ def test_sampled_accuracy_uses_all_queries_when_few(spark, small):
     assert row.sampled == full.queries and row.accuracy == pytest.approx(full.accuracy)
 
 
-def test_store_merge_equals_binarizing_everything(spark, small):
+def test_store_merge_equals_binarizing_everything(spark, small, tmp_path):
     merged = images.upsert_bitmap_store(spark, small)
     every = images.binarize_training_images(spark, small)
     a = sorted(tuple(r) for r in merged.select("sample_id", "bitmap", "image_id").collect())
     b = sorted(tuple(r) for r in every.select("sample_id", "bitmap", "image_id").collect())
     assert a == b
     assert {r.action for r in merged.select("action").distinct().collect()} <= {"inserted", "updated", "unchanged"}
-    again = images.merge_store(images.binarize(spark.read.parquet(f"{small}/train_images.parquet")),
-                               images.binarize(spark.read.parquet(f"{small}/train_images.parquet")))
-    assert {r.action for r in again.select("action").distinct().collect()} == {"unchanged"}
+    store = KeyedStore(spark, str(tmp_path / "store"), images.BITMAP_STORE)
+    for _ in range(2):
+        images.merge_images(store, spark.read.parquet(f"{small}/train_images.parquet"))
+    assert {r.action for r in images.store_changes(store, store.version()).select("action").distinct().collect()} == {"unchanged"}
