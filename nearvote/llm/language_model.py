@@ -31,7 +31,10 @@ BATCH_BYTES = 16 << 20
 #: A word that occurs more often than once in so many bytes of a batch's size is frequent.
 FREQUENT_BYTES = 16
 #: Words counted at once in a scan.
-COUNTED_WORDS = 4_000_000
+COUNTED_WORDS = 1_500_000
+#: Bytes of a second word's hash that tell pairs with the same first word apart.  Among a
+#: million such pairs, one in a million shares them with another.
+SECOND_BYTES = 5
 #: Taken from each pair's count and given to pairs that training didn't have.
 DISCOUNT = 0.75
 #: Added to each word's count.
@@ -122,6 +125,7 @@ class Batch:
         self.lengths = np.array([len(t) for t in tokens])
         self.begins = np.cumsum(self.lengths) - self.lengths
         self.words, at = np.unique(np.append(np.concatenate(tokens), np.uint64(START)), return_inverse=True)
+        self.tails = self.words.view(np.uint8).reshape(-1, 8)[:, :SECOND_BYTES]
         self.word, start = at[:-1], at[-1]
         self.state = np.roll(self.word, 1)
         self.state[self.begins] = start
@@ -151,7 +155,7 @@ class Batch:
             w = self.word_order[self.word_edges[owner]:self.word_edges[owner + 1]]
             p = self.pair_order[self.pair_edges[owner]:self.pair_edges[owner + 1]]
             rows.append((owner, batch, self.listed[w].tobytes(), words[w].astype("<u4").tobytes(),
-                         fan_out[w].astype("<u4").tobytes(), self.words[self.second[p]].tobytes(), pairs[p].astype("<u4").tobytes()))
+                         fan_out[w].astype("<u4").tobytes(), self.tails[self.second[p]].tobytes(), pairs[p].astype("<u4").tobytes()))
         return pa.table([pa.array(c) for c in zip(*rows)], MESSAGE.names).cast(MESSAGE)
 
     def weights(self, answers: pa.Table, frequent: np.ndarray, arcs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -181,13 +185,15 @@ def weigh(messages: pa.Table) -> pa.Table:
         return np.concatenate(parts), np.cumsum([0, *map(len, parts)])
 
     words, word_edges = joined("words", "<u8")
-    seconds, pair_edges = joined("seconds", "<u8")
+    pair_counts, pair_edges = joined("pair_counts", "<u4")
+    seconds = np.zeros((len(pair_counts), 8), np.uint8)
+    seconds[:, :SECOND_BYTES] = joined("seconds", np.uint8)[0].reshape(-1, SECOND_BYTES)
     kinds, word = np.unique(words, return_inverse=True)
     count = np.bincount(word, joined("word_counts", "<u4")[0], len(kinds))
     first = np.repeat(word, joined("fan_outs", "<u4")[0])
-    keys = seconds ^ ((first + 1).astype(np.uint64) * MIX)
+    keys = seconds.view("<u8")[:, 0] ^ ((first + 1).astype(np.uint64) * MIX)
     _, one, pair = np.unique(keys, return_index=True, return_inverse=True)
-    uses = np.bincount(pair, joined("pair_counts", "<u4")[0], len(one))
+    uses = np.bincount(pair, pair_counts, len(one))
     failure = 1 - np.bincount(first[one], arc_weight(uses, count[first[one]]), len(kinds))
     out = []
     for i, (owner, batch) in enumerate(zip(messages["owner"].to_pylist(), messages["batch"].to_pylist())):
