@@ -18,27 +18,33 @@ from nearvote.session import job_folder
 from nearvote.sources.tables import table
 
 
+def _rows(docs: DataFrame) -> DataFrame:
+    """`row`, a number of its own for each stored row, `text`, and the whole row as `doc`."""
+    return docs.select(F.monotonically_increasing_id().alias("row"), "text", F.struct("*").alias("doc"))
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that score as toxic; null texts stay."""
-    scored = toxicity(docs, learned_lexicon(spark, sf_dir))
-    return scored.filter(F.col("toxicity") < TOXIC).select(docs.columns)
+    """Drop documents that score as toxic; null and empty texts stay."""
+    scored = toxicity(_rows(docs), learned_lexicon(spark, sf_dir))
+    return scored.filter(F.col("toxicity") < TOXIC).select("doc.*")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near copies.
+    """Keep the first stored row of each class of near copies.
 
-    Rows that repeat an id are one document.  Rows without an id can't be told from each
-    other, so they are left out.
+    Ids play no part, so rows without one, and different texts under one id, all stay.  `docs`
+    are read from files, which gives a row the same number each time.
     """
-    classes = near_duplicates(docs, shingle=4, distance=4)
-    kept = classes.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    rows = _rows(docs)
+    kept = near_duplicates(rows, shingle=4, distance=4, id_col="row").filter("doc_id = component_id")
+    return rows.join(kept.select(F.col("doc_id").alias("row")), "row", "left_semi").select("doc.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    leaks = contained_items(docs, table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Drop the rows, read from files, whose text holds a benchmark item."""
+    rows = _rows(docs)
+    leaks = contained_items(rows, table(spark, sf_dir, "benchmark"), id_col="row").select(F.col("doc_id").alias("row")).distinct()
+    return rows.join(leaks, "row", "left_anti").select("doc.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -110,10 +110,10 @@ def contained_items(
     seen = shingles(docs, id_col, text_col, shingle, filter_of(own)).withColumnRenamed("id", "doc_id").distinct().checkpoint()
     candidates = seen.join(sketches(own, containment), "hash").select("doc_id", "item_id").distinct()
     sizes = own.groupBy("item_id").agg(F.count("*").alias("shingles"))
-    shared = seen.join(own, ["hash", "shingle"]).groupBy("doc_id", "item_id").agg(F.count("*").alias("shared"))
+    # only a candidate's own shingles are compared, so a common one isn't paired with every item that has it
+    shared = candidates.join(seen, "doc_id").join(own, ["item_id", "hash", "shingle"]).groupBy("doc_id", "item_id").agg(F.count("*").alias("shared"))
     return (
-        shared.join(candidates, ["doc_id", "item_id"])
-        .join(sizes, "item_id")
+        shared.join(sizes, "item_id")
         .withColumn("containment", F.col("shared") / F.col("shingles"))
         .filter(F.col("containment") >= containment)
         .select("doc_id", "item_id", "shared", "shingles", "containment")
