@@ -131,7 +131,7 @@ def conflicting_duplicate_samples(spark: SparkSession, tables: str) -> DataFrame
     return out.filter(F.col("labels") >= 2)
 
 
-def _self_search(samples: DataFrame, k: int, fold: int | None = None) -> tuple[DataFrame, DataFrame]:
+def self_search(samples: DataFrame, k: int, fold: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Neighbours of every sample among the others (excluding itself, or its whole fold),
     and each query's true label."""
     side = samples.select("line_id", "sample_id", "label", BINARY_FLAG, "_svec")
@@ -157,7 +157,7 @@ def _self_search(samples: DataFrame, k: int, fold: int | None = None) -> tuple[D
 def leave_one_out_accuracy(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
     """Training-set accuracy: each sample classified against all other sample rows."""
     samples = training_samples(table(spark, tables, "train_bitmaps"))
-    near, truth = _self_search(samples, k)
+    near, truth = self_search(samples, k)
     won = voting.classify(near).join(truth, "query_id")
     return accuracy_table(won, "true_label", "prediction", "label", "samples")
 
@@ -165,7 +165,7 @@ def leave_one_out_accuracy(spark: SparkSession, tables: str, k: int = 20) -> Dat
 def k_selection_cross_validation(spark: SparkSession, tables: str, max_k: int = 20, folds: int = 5) -> DataFrame:
     """Five-fold cross-validated accuracy for every K from 1 to `max_k`, marking the best K."""
     samples = training_samples(table(spark, tables, "train_bitmaps"))
-    near, truth = _self_search(samples, max_k, fold=folds)
+    near, truth = self_search(samples, max_k, fold=folds)
     ks = F.explode(F.sequence(F.lit(1), F.lit(max_k)))
     per_k = near.withColumn("k", ks).filter(F.col("rank") <= F.col("k"))
     won = voting.winner(voting.tally(per_k, ("query_id", "k")), ("query_id", "k")).join(truth, "query_id")

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from nearvote.plans import bitmap_profiles, images, jobs, recognition, resumed_runs, stages
+from nearvote.plans import bitmap_profiles, images, jobs, recognition, resumed_runs, stage_files, stages
 from nearvote.sources.tables import table
 
 
@@ -42,6 +42,18 @@ def test_run_outputs_are_listed(spark, tiny):
     assert len(rows) - sum(o == "quarantine" for o, _ in rows) == 5 * len(votes)
 
 
+def test_image_run_writes_all_outputs(spark, tiny, tmp_path):
+    out = str(tmp_path / "run")
+    pred = jobs.run_image_recognition(spark, tiny, out)
+    assert sorted(map(tuple, pred.collect())) == sorted(map(tuple, images.recognize_query_images(spark, tiny).collect()))
+    rows = stage_files.read_stage_rows(spark, f"{out}/stages")
+    assert {(r.query_id, r.name) for r in rows.filter("stage = 'last_res'").collect()} == {(r.query_id, r.prediction) for r in pred.collect()}
+    checks = images.image_validation(spark, tiny).filter("source = 'query' and status in ('undecodable', 'undersized')")
+    bad = spark.read.parquet(f"{out}/quarantine").select("image_id", "reason")
+    assert sorted(bad.collect()) == sorted(checks.select("image_id", "status").collect())
+    assert spark.read.parquet(f"{out}/query_bitmaps").count() == images.binarize_query_images(spark, tiny).count()
+
+
 def test_word_count_lines_sorted_bytewise(spark, tiny, tmp_path):
     out = tmp_path / "wc"
     jobs.run_word_count(spark, tiny, str(out))
