@@ -201,15 +201,8 @@ def nearest_per_label(spark: SparkSession, tables: str) -> DataFrame:
 
 def similarity_ranks(samples: DataFrame, queries: DataFrame) -> DataFrame:
     """query_id, rank, label, similarity for every (query, sample) pair."""
-    side = ranking.bucket_samples(_sample_side(samples), TIE_BREAK)
-    scored = nb.scored_pairs(
-        side.select("line_id", "sample_id", "label", BINARY_FLAG, ranking.SAMPLE_BUCKET, "_svec"),
-        _query_side(queries), bitmap_distance, sample_key=SAMPLE_KEY, spread_samples=False,
-    )
-    ranked = ranking.rank_by_distance(scored, tie_break=TIE_BREAK)
-    return ranked.select(
-        "query_id", "rank", "label", similarity_from_squared(F.col("d2")).alias("similarity")
-    )
+    placed = ranking.positions(samples, queries, DIM)
+    return placed.select("query_id", F.col("position").alias("rank"), "label", similarity_from_squared(F.col("d2")).alias("similarity"))
 
 
 def similarity_ranking(spark: SparkSession, tables: str) -> DataFrame:
@@ -222,47 +215,13 @@ def score_stage(spark: SparkSession, tables: str) -> DataFrame:
     return score_positions(*_inputs(spark, tables))
 
 
-# A sample id with more rows than this (a merged file) is positioned through
-# per-distance counts instead of one sort per (query, sample id).
-HOT_SAMPLE_ROWS = 10_000
-
-
-def score_positions(samples: DataFrame, queries: DataFrame, hot_rows: int = HOT_SAMPLE_ROWS) -> DataFrame:
+def score_positions(samples: DataFrame, queries: DataFrame, **block_sizes: int) -> DataFrame:
     """query_id, position, sample_id, label, distance, similarity; positioned by sample id, then similarity.
 
-    position = rows of all smaller sample ids (a distributed prefix sum) + the
-    row's place among its own sample id's rows by distance, then line id.  For
-    an ordinary sample id that place is a window over its few rows.  A sample id
-    with more than `hot_rows` rows is split further: its rows are range-bucketed
-    by line id, counted per (query, distance, bucket), and only one bucket's
-    share of one distance is sorted.
+    A sample id may have any number of rows, as a merged file has.
     """
-    per_sid = samples.groupBy("sample_id").agg(F.count(F.lit(1)).alias("n"))
-    offsets = ranking.key_offsets(per_sid, "sample_id", "n")
-    side = _sample_side(samples).join(offsets, "sample_id")
-    q = _query_side(queries)
-
-    normal = nb.scored_pairs(side.filter(F.col("n") <= hot_rows), q, bitmap_distance, sample_key=SAMPLE_KEY)
-    w = Window.partitionBy("query_id", "sample_id").orderBy("d2", "line_id")
-    normal = normal.withColumn("position", F.col("before") + F.row_number().over(w))
-
-    hot_side = ranking.bucket_samples(side.filter(F.col("n") > hot_rows), TIE_BREAK)
-    hot = nb.scored_pairs(hot_side, q, bitmap_distance, sample_key=SAMPLE_KEY, spread_samples=False)
-    b = ranking.SAMPLE_BUCKET
-    counts = hot.groupBy("query_id", "sample_id", "d2", b).agg(F.count(F.lit(1)).alias("_c"))
-    cw = Window.partitionBy("query_id", "sample_id").orderBy("d2", b).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    inside = counts.select("query_id", "sample_id", "d2", b, (F.sum("_c").over(cw) - F.col("_c")).alias("_in"))
-    rw = Window.partitionBy("query_id", "sample_id", "d2", b).orderBy("line_id")
-    hot = hot.withColumn("_rn", F.row_number().over(rw)).join(inside, ["query_id", "sample_id", "d2", b])
-    hot = hot.withColumn("position", F.col("before") + F.col("_in") + F.col("_rn"))
-
-    cols = ["query_id", "position", "sample_id", "label", "d2"]
-    positioned = normal.select(*cols).unionByName(hot.select(*cols))
-    return nb.with_similarity(positioned).select(
-        "query_id", F.col("position").cast("bigint").alias("position"), "sample_id", "label", "distance", "similarity"
-    )
+    placed = ranking.positions(samples, queries, DIM, group="sample_id", **block_sizes)
+    return nb.with_similarity(placed).select("query_id", "position", F.col("grp").alias("sample_id"), "label", "distance", "similarity")
 
 
 # ------------------------------------------------------------ evaluation
