@@ -29,8 +29,11 @@ from nearvote.sources.tables import table
 LEAST_SHARED_BYTES = 1000
 RECORDS_PER_FILE = 4096
 CAPTURES_PER_BLOCK = 3000
-#: Records end with two line breaks; as a gzip member of their own they can follow any record.
-RECORD_END = gzip.compress(b"\r\n\r\n", mtime=0)
+RECORD_END = b"\r\n\r\n"
+#: A gzip member ends with the highest byte of its content's length: zero below this size.
+#: The writer adds that byte after each record.
+LARGE_RECORD = 1 << 24
+MEMBER_END = b"\0"
 BLOCK_END = b"\nCDXBLOCK\n"
 CHUNK = 1 << 15
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -54,7 +57,10 @@ def url_key(url: str | None) -> str:
 
 
 def record(page_id: int | None, url: str | None, payload: bytes | None, size: int, digest: str, refers_to: int | None, date: str) -> bytes:
-    """One gzipped record without its final line breaks; the payload is null for a revisit."""
+    """One gzipped record without its last byte, which is `MEMBER_END`; the payload is null for a revisit.
+
+    The final line breaks of a large record are a gzip member of their own.
+    """
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
     block = http + (payload or b"")
     head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Date: {date}"]
@@ -63,7 +69,10 @@ def record(page_id: int | None, url: str | None, payload: bytes | None, size: in
     if refers_to is not None:
         head += [f"WARC-Profile: {PROFILE}", f"WARC-Refers-To: <urn:page:{refers_to}>"]
     head += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
-    return gzip.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block, 5, mtime=0)
+    content = "\r\n".join(head).encode() + b"\r\n\r\n" + block
+    if len(content) + len(RECORD_END) < LARGE_RECORD:
+        return gzip.compress(content + RECORD_END, 5, mtime=0)[:-1]
+    return gzip.compress(content, 5, mtime=0) + gzip.compress(RECORD_END, mtime=0)[:-1]
 
 
 def fields(lines: bytes) -> dict[str, str]:
@@ -98,7 +107,10 @@ def write_archives(pages: DataFrame, folder: str, *, date: str = "1970-01-01T00:
     shared = rows.filter(F.col("size") >= LEAST_SHARED_BYTES).groupBy("digest").agg(F.max("page_id").alias("largest"), F.count("*").alias("n"))
     shared = shared.filter("n > 1 and largest is not null").select("digest", "largest").checkpoint()
     again = F.coalesce(F.col("page_id"), F.col("largest") - 1) < F.col("largest")
-    placed = rows.join(shared, "digest", "left").withColumn("refers_to", F.when(again, F.col("largest")))
+    # Short payloads have no match; a key of their own keeps equal ones, such as empty pages, out of one task.
+    key = F.when(F.col("size") >= LEAST_SHARED_BYTES, F.col("digest")).otherwise(F.xxhash64("page_id", "url").cast("string"))
+    rows = rows.withColumn("_key", key)
+    placed = rows.join(shared.withColumnRenamed("digest", "_key"), "_key", "left").withColumn("refers_to", F.when(again, F.col("largest")))
     placed = placed.withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +119,7 @@ def write_archives(pages: DataFrame, folder: str, *, date: str = "1970-01-01T00:
             yield pa.record_batch([pa.array(made, pa.binary())], ["record"])
 
     made = placed.select("page_id", "url", "payload", "size", "digest", "refers_to").mapInArrow(run, "record binary")
-    write_binary(made, F.col("record"), folder, end=RECORD_END, rows_per_file=RECORDS_PER_FILE)
+    write_binary(made, F.col("record"), folder, end=MEMBER_END, rows_per_file=RECORDS_PER_FILE)
 
 
 def write_index(spark: SparkSession, archives: str, folder: str) -> None:
@@ -218,7 +230,10 @@ def look_up(spark: SparkSession, index: str, urls: DataFrame) -> DataFrame:
     keys = urls.select("url").mapInArrow(find_files, "file string, key string").distinct()
     near = keys.groupBy("file").cogroup(directory.groupBy("file")).applyInArrow(find_blocks, "file string, at bigint, size bigint, key string")
     captures = near.groupBy("file", "at", "size").applyInArrow(find_captures, "archive string, at bigint, size bigint")
-    placed = captures.repartition("archive").sortWithinPartitions("archive", "at")
+    # A capture is a few bytes here but a whole record to read, so their number decides how many tasks there are.
+    captures = captures.checkpoint()
+    tasks = spark.sparkContext.defaultParallelism * 2 + captures.count() // RECORDS_PER_FILE
+    placed = captures.repartitionByRange(tasks, "archive", "at").sortWithinPartitions("archive", "at")
     return placed.mapInArrow(
         read, "page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string, payload binary"
     )
@@ -234,7 +249,7 @@ def parse(content: bytes) -> tuple:
     """The fields of RECORD from a record's bytes."""
     head, _, block = content.partition(b"\r\n\r\n")
     warc = fields(head)
-    http, _, payload = block.partition(b"\r\n\r\n")
+    http, _, payload = block[:int(warc["Content-Length"])].partition(b"\r\n\r\n")
     digest = base64.b32decode(warc["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
     page, target = (warc.get(k, "").removeprefix("<urn:page:").rstrip(">") for k in ("WARC-Record-ID", "WARC-Refers-To"))
     whole = warc["WARC-Type"] == "response"

@@ -25,6 +25,9 @@ def test_round_trip(spark, tmp_path, monkeypatch, per_block):
     warc.write_archives(df, f"{tmp_path}/w")
     stream = b"".join(gzip.decompress(p.read_bytes()) for p in sorted((tmp_path / "w").glob("part-*")))
     assert stream.count(b"WARC/1.1\r\n") == len(pages) and stream.endswith(b"\r\n\r\n")
+    for part in (tmp_path / "w").glob("part-*"):  # each record is one gzip member, as archive readers expect
+        with part.open("rb") as f:
+            assert all(m.startswith(b"WARC/1.1\r\n") and m.endswith(b"\r\n\r\n") for _, _, m in warc.members(f))
     warc.write_index(spark, f"{tmp_path}/w", f"{tmp_path}/i")
     urls = [u for _, u, _ in pages] + ["http://none.org/"]
     got = warc.look_up(spark, f"{tmp_path}/i", spark.createDataFrame([(u,) for u in urls], "url string")).collect()
@@ -44,3 +47,13 @@ def test_no_pages(spark, tmp_path):
     warc.write_archives(none, f"{tmp_path}/w")
     warc.write_index(spark, f"{tmp_path}/w", f"{tmp_path}/i")
     assert warc.look_up(spark, f"{tmp_path}/i", none).count() == 0
+
+
+def test_large_records_and_returned_columns(spark, tmp_path):
+    texts = {1: "a" * (1 << 24), 2: "short", 3: None, 4: "b" * 2000, 9: "b" * 2000}
+    spark.createDataFrame([(i, f"http://a.org/{i}", x) for i, x in texts.items()], "page_id bigint, url string, html string").write.parquet(
+        f"{tmp_path}/pages.parquet"
+    )
+    got = {tuple(r) for r in warc.archived_pages(spark, str(tmp_path)).collect()}
+    data = {i: (x or "").encode() for i, x in texts.items()}
+    assert got == {(i, len(x), hashlib.sha1(x).hexdigest(), "revisit" if i == 4 else "response", 9 if i == 4 else None) for i, x in data.items()}
