@@ -1,7 +1,7 @@
 """Command line: `python -m nearvote <job> <tables folder> <output folder>`.
 
-Jobs: recognize (predictions, quarantine and stage files), word-count
-(`word<TAB>count` text), resume (finish stopped runs), compact (training bitmaps as one
+Jobs: recognize (predictions, quarantine and stage files), word-count and
+document-word-count (`word<TAB>count` text), resume (finish stopped runs), compact (training bitmaps as one
 table), binarize (images to bitmaps), recognize-images.
 """
 
@@ -15,6 +15,7 @@ from nearvote.session import build_session
 JOBS = {
     "recognize": jobs.run_recognition,
     "word-count": jobs.run_word_count,
+    "document-word-count": jobs.run_document_word_count,
     "resume": jobs.run_resume,
     "compact": jobs.run_compact,
     "binarize": jobs.run_binarize,

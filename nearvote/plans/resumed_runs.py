@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from nearvote.plans import stages
 from nearvote.session import job_folder
+from nearvote.sources.folders import file_system
 
 LINES = "run_id bigint, line_no bigint, value string"
 COMMITS = "run_id bigint, stage string, committed_at timestamp, attempt string"
@@ -33,8 +34,8 @@ def committed_only(lines: DataFrame, commits: DataFrame) -> DataFrame:
 def stored(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The committed lines and the commits of a store; both are empty if it is new."""
     path = f"{folder}/commits"
-    spark.createDataFrame([], COMMITS).coalesce(1).write.mode("append").parquet(path)
-    commits = spark.read.schema(COMMITS).parquet(path)
+    fs, at = file_system(spark, path)
+    commits = spark.read.schema(COMMITS).parquet(path) if fs.exists(at(path)) else spark.createDataFrame([], COMMITS)
     # one attempt per stage and resume, however many runs there are
     paths = [_attempt(folder, row.stage, row.attempt) for row in commits.select("stage", "attempt").distinct().collect()]
     layout = f"{LINES}, stage string, attempt string"

@@ -65,6 +65,14 @@ def test_word_count_lines_sorted_bytewise(spark, tiny, tmp_path):
     assert all(ln.rsplit(b"\t", 1)[1].isdigit() for ln in lines)
 
 
+def test_document_word_count_lines(spark, tmp_path):
+    texts = ["b a b\r\na", "", None, "tab\tinside b"]  # made up for the test
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    jobs.run_document_word_count(spark, str(tmp_path), str(tmp_path / "wc"))
+    lines = b"".join(f.read_bytes() for f in sorted((tmp_path / "wc").glob("part-*")))
+    assert lines == b"a\t2\nb\t3\ntab\tinside\t1\n"
+
+
 def test_resume_goes_on_from_written_stages(spark, tiny, tmp_path):
     saved, stopped, whole = stages.saved_runs(spark, tiny), str(tmp_path / "stopped"), str(tmp_path / "whole")
     resumed_runs.finish_runs(*saved, whole)
