@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearvote.functions.vectors import BINARY_FLAG, dense_columns, dense_squared_distance, pack_bits, squared_distance_cases
+from nearvote.functions.vectors import BINARY_FLAG, DenseDistance, dense_columns, pack_bits, squared_distance_cases
 from nearvote.operators import neighbors as nb
 from nearvote.operators import voting
 from nearvote.plans.recognition import accuracy_table
@@ -58,7 +58,7 @@ def with_vectors(embeddings: DataFrame, method: str, dim: int = DIM) -> DataFram
 def distance_for(method: str, dim: int = DIM) -> Callable[[str, str], Column]:
     if method == "binary":
         return squared_distance_cases(dim)
-    return lambda q, s: dense_squared_distance(q, s, dim)
+    return DenseDistance(dim)
 
 
 def _log_bucket(d2: Column) -> Column:
@@ -85,7 +85,7 @@ def split(vectors: DataFrame, holdout: Column | None = None) -> tuple[DataFrame,
     return samples, queries
 
 
-def neighbors(samples: DataFrame, queries: DataFrame, method: str, k: int = K, exclude: Column | None = None):
+def neighbors(samples: DataFrame, queries: DataFrame, method: str, k: int = K, exclude: nb.Exclude | None = None):
     return nb.nearest(
         samples,
         queries,
@@ -151,7 +151,7 @@ def embeddings_leave_one_out(spark: SparkSession, tables: str, k: int = K) -> Da
     vectors = with_vectors(_embeddings(spark, tables), "binary")
     samples = vectors.select("vec_id", "label", _flag(), F.col("vec").alias(nb.SVEC))
     queries = vectors.select(F.col("vec_id").alias("query_id"), F.col("vec").alias(nb.QVEC))
-    near = neighbors(samples, queries, "binary", k, exclude=F.col("vec_id") == F.col("query_id"))
+    near = neighbors(samples, queries, "binary", k, exclude=lambda sample, query: sample("vec_id") == query("query_id"))
     won = voting.classify(near)
     truth = vectors.select(F.col("vec_id").alias("query_id"), F.col("label").alias("true_label"))
     acc = accuracy_table(won.join(truth, "query_id"), "true_label", "prediction", "label", "rows")

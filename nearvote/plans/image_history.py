@@ -55,11 +55,14 @@ def answers_over_time(training: DataFrame, asked: DataFrame, k: int = K) -> Data
     queries = rows.select(F.col("image_id").alias("query_id"), F.col("modified_at").alias("at"), pack_digits("bitmap", DIM).alias(nb.QVEC))
     absent = (F.col("since") > F.col("at")) | F.coalesce(F.col("until") <= F.col("at"), F.lit(False))
 
+    def not_there(sample, query):
+        return (sample("since") > query("at")) | (sample("until") <= query("at"))
+
     def search(among: DataFrame, exclude=None) -> DataFrame:
         near = nb.nearest(among, queries, bitmap_distance, k, sample_key=("line_id",), tie_break=("sample_id", "line_id"), exclude=exclude)
         return voting.classify(near).withColumnRenamed("query_id", "image_id")
 
-    then, now = search(samples, absent), search(samples.filter("until is null"))
+    then, now = search(samples, not_there), search(samples.filter("until is null"))
     times = nb.all_pairs(samples.select("line_id", "since", "until"), queries.select("query_id", "at"), q_blocks=nb.pair_plan(queries).q_blocks)
     there = times.filter(~absent).groupBy(F.col("query_id").alias("image_id")).agg(F.count("*").alias("samples"))
     out = rows.select("image_id", F.col("stem").alias("query_id")).join(there, "image_id", "left").join(then, "image_id", "left")
