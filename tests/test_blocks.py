@@ -51,12 +51,13 @@ def test_counts_by_distance(digits):
     assert got == {key: distances.count(key) for key in set(distances)}
 
 
-PAIRED = [
-    "classify_query_bitmaps",
+SEARCHES = [
+    recognition.classify_query_bitmaps,
+    recognition.approx_accuracy_sampled,
 ]
 
 
-@pytest.mark.parametrize("name", PAIRED)
-def test_no_row_for_each_pair(spark, tiny, name):
-    plan = getattr(recognition, name)(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
+@pytest.mark.parametrize("search", SEARCHES, ids=lambda search: search.__name__)
+def test_no_row_for_each_pair(spark, tiny, search):
+    plan = search(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
     assert "MapInArrow" in plan and "_svec" not in plan
