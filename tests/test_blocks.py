@@ -54,6 +54,7 @@ def test_counts_by_distance(digits):
 SEARCHES = [
     recognition.classify_query_bitmaps,
     recognition.approx_accuracy_sampled,
+    recognition.confusion_matrix,
 ]
 
 
