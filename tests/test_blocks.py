@@ -55,6 +55,7 @@ SEARCHES = [
     recognition.classify_query_bitmaps,
     recognition.approx_accuracy_sampled,
     recognition.confusion_matrix,
+    recognition.distance_histogram,
 ]
 
 
