@@ -56,6 +56,7 @@ SEARCHES = [
     recognition.approx_accuracy_sampled,
     recognition.confusion_matrix,
     recognition.distance_histogram,
+    recognition.exact_match_queries,
 ]
 
 
