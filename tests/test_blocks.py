@@ -57,6 +57,7 @@ SEARCHES = [
     recognition.confusion_matrix,
     recognition.distance_histogram,
     recognition.exact_match_queries,
+    recognition.holdout_accuracy,
 ]
 
 
