@@ -58,6 +58,7 @@ SEARCHES = [
     recognition.distance_histogram,
     recognition.exact_match_queries,
     recognition.holdout_accuracy,
+    recognition.label_pair_similarity,
 ]
 
 
