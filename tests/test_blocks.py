@@ -59,6 +59,7 @@ SEARCHES = [
     recognition.exact_match_queries,
     recognition.holdout_accuracy,
     recognition.label_pair_similarity,
+    recognition.misclassified_queries,
 ]
 
 
