@@ -60,6 +60,7 @@ SEARCHES = [
     recognition.holdout_accuracy,
     recognition.label_pair_similarity,
     recognition.misclassified_queries,
+    recognition.nearest_neighbors_top_k,
 ]
 
 
