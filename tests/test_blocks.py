@@ -61,6 +61,7 @@ SEARCHES = [
     recognition.label_pair_similarity,
     recognition.misclassified_queries,
     recognition.nearest_neighbors_top_k,
+    recognition.nearest_sample,
 ]
 
 
