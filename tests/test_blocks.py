@@ -62,6 +62,7 @@ SEARCHES = [
     recognition.misclassified_queries,
     recognition.nearest_neighbors_top_k,
     recognition.nearest_sample,
+    recognition.predictions_by_k,
 ]
 
 
