@@ -63,6 +63,7 @@ SEARCHES = [
     recognition.nearest_neighbors_top_k,
     recognition.nearest_sample,
     recognition.predictions_by_k,
+    recognition.tie_at_cut_queries,
 ]
 
 
