@@ -64,6 +64,7 @@ SEARCHES = [
     recognition.nearest_sample,
     recognition.predictions_by_k,
     recognition.tie_at_cut_queries,
+    recognition.tied_vote_queries,
 ]
 
 
