@@ -65,6 +65,7 @@ SEARCHES = [
     recognition.predictions_by_k,
     recognition.tie_at_cut_queries,
     recognition.tied_vote_queries,
+    recognition.vote_margin,
 ]
 
 
