@@ -66,6 +66,7 @@ SEARCHES = [
     recognition.tie_at_cut_queries,
     recognition.tied_vote_queries,
     recognition.vote_margin,
+    recognition.vote_tally,
 ]
 
 
