@@ -67,6 +67,7 @@ SEARCHES = [
     recognition.tied_vote_queries,
     recognition.vote_margin,
     recognition.vote_tally,
+    recognition.approx_similarity_quantiles,
 ]
 
 
