@@ -7,7 +7,7 @@ import pytest
 from helpers import query_lines, train_lines
 from nearvote.operators import blocks
 from nearvote.operators import neighbors as nb
-from nearvote.plans import recognition
+from nearvote.plans import bitmap_profiles, recognition
 from nearvote.sources.bitmaps import query_vectors, training_samples
 
 DIM = 70
@@ -68,6 +68,7 @@ SEARCHES = [
     recognition.vote_margin,
     recognition.vote_tally,
     recognition.approx_similarity_quantiles,
+    bitmap_profiles.k_selection_cross_validation,
 ]
 
 
