@@ -69,6 +69,7 @@ SEARCHES = [
     recognition.vote_tally,
     recognition.approx_similarity_quantiles,
     bitmap_profiles.k_selection_cross_validation,
+    bitmap_profiles.leave_one_out_accuracy,
 ]
 
 
