@@ -7,7 +7,7 @@ import pytest
 from helpers import query_lines, train_lines
 from nearvote.operators import blocks
 from nearvote.operators import neighbors as nb
-from nearvote.plans import bitmap_profiles, recognition
+from nearvote.plans import bitmap_profiles, embeddings, recognition
 from nearvote.sources.bitmaps import query_vectors, training_samples
 
 DIM = 70
@@ -70,6 +70,7 @@ SEARCHES = [
     recognition.approx_similarity_quantiles,
     bitmap_profiles.k_selection_cross_validation,
     bitmap_profiles.leave_one_out_accuracy,
+    embeddings.binary_dense_agreement,
 ]
 
 
