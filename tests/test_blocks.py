@@ -71,6 +71,7 @@ SEARCHES = [
     bitmap_profiles.k_selection_cross_validation,
     bitmap_profiles.leave_one_out_accuracy,
     embeddings.binary_dense_agreement,
+    embeddings.classify_embeddings_dense,
 ]
 
 
