@@ -72,6 +72,7 @@ SEARCHES = [
     bitmap_profiles.leave_one_out_accuracy,
     embeddings.binary_dense_agreement,
     embeddings.classify_embeddings_dense,
+    embeddings.embeddings_holdout_accuracy,
 ]
 
 
