@@ -73,6 +73,7 @@ SEARCHES = [
     embeddings.binary_dense_agreement,
     embeddings.classify_embeddings_dense,
     embeddings.embeddings_holdout_accuracy,
+    embeddings.embeddings_leave_one_out,
 ]
 
 
