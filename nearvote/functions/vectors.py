@@ -213,9 +213,11 @@ class BlockDistance:
     """A squared distance that can be measured for whole blocks of vectors as a matrix product.
 
     `stored(vector)` is the packed vector as an array column and `result` the type of a
-    distance.  `functions()` gives three functions for tasks: `matrix` turns such an Arrow array
-    into a matrix, `measure` gives all distances between two matrices, possibly a little too
-    small, and `exact` those of the pairs asked for.
+    distance.  `functions()` gives four functions for tasks: `matrix` turns such an Arrow array
+    into a numpy array with one row for each vector, `measure` gives all distances between two of
+    these and `exact` those of single pairs.  `shadows` splits an array of queries: it gives the
+    rows of each group and a function that turns vectors into the rows of a matrix.  The product
+    of two such matrices' `product_sides` tells how far vectors are apart at least.
     """
 
     result: T.DataType
@@ -275,64 +277,117 @@ class DenseDistance(BlockDistance):
         return _dense_functions(self.dim)
 
 
+#: Numbers that stand for a long digit vector where a lower bound of its distances is enough.
+AXES = 48
+
+
+def product_sides():
+    """Two functions that turn matrices into the sides of a product: squared distances between their rows.
+
+    The rows' own squares count a little less than once, so that rounding never makes a distance too
+    large.  With `less` of 1 they count in full.
+    """
+
+    def side(rows, less, first):
+        import numpy as np
+
+        less = less or (0.999 if rows.dtype == np.float32 else 1 - 1e-12)
+        own, one = np.einsum("ij,ij->i", rows, rows)[:, None], np.full((len(rows), 1), less, rows.dtype)
+        return np.hstack([-2 * rows, own, one] if first else [rows, one, own])
+
+    return lambda rows, less=None: side(rows, less, True), lambda rows, less=None: side(rows, less, False).T
+
+
 def _digit_functions(dim: int):
-    width, planes, word_bits = n_words(dim), PLANES, WORD_BITS
+    width, planes, word_bits, axes = n_words(dim), PLANES, WORD_BITS, AXES
+    left, right = product_sides()
 
     def matrix(words):
         import numpy as np
 
         sizes, values = np.diff(words.offsets.to_numpy()), words.flatten().to_numpy().astype(">i8")
         starts = np.cumsum(sizes) - sizes
+        out = np.empty(len(words), [("digits", np.float32, (dim,)), ("words", np.uint64, (width,)), ("binary", bool)])
 
         def plane(rows, a):
             chosen = values[starts[rows][:, None] + a * width + np.arange(width)]
             bits = np.unpackbits(chosen.view(np.uint8), axis=1)
             last = dim - (width - 1) * word_bits  # the last word holds its digits in its lowest bits
-            return np.concatenate([bits[:, :(width - 1) * word_bits], bits[:, -last:]], axis=1)
+            return chosen, np.concatenate([bits[:, :(width - 1) * word_bits], bits[:, -last:]], axis=1)
 
-        digits = plane(np.arange(len(words)), 0)
+        out["words"], digits = plane(np.arange(len(words)), 0)
         more = np.flatnonzero(sizes > width)  # vectors with digits above 1
         for a in range(1, planes) if len(more) else ():
-            digits[more] += plane(more, a) << a
-        return digits.astype(np.float32)
+            digits[more] += plane(more, a)[1] << a
+        out["digits"], out["binary"] = digits, sizes == width
+        return out
 
     def measure(q, s):
+        return left(q["digits"], 1) @ right(s["digits"], 1)  # sums stay far below 2^24, so single precision is exact
+
+    def shadows(q):
+        """0/1 vectors are nowhere closer than their places on the axes along which the queries differ most.
+
+        That says little about queries with other digits, which are far from everything.
+        """
         import numpy as np
 
-        # Sums stay far below 2^24, so single precision is exact.
-        one = [np.ones((len(m), 1), np.float32) for m in (q, s)]
-        squares = [(m * m).sum(axis=1, keepdims=True) for m in (q, s)]
-        return np.hstack([-2 * q, squares[0], one[0]]) @ np.hstack([s, one[1], squares[1]]).T
+        plain = q["binary"] if dim > 2 * axes else np.zeros(len(q), bool)
+        groups = [(np.flatnonzero(~plain), lambda v: v["digits"])]
+        if plain.any():
+            middle = q["digits"][plain].mean(axis=0)
+            spread = q["digits"][plain] - middle
+            main = np.linalg.eigh(spread.T @ spread)[1][:, -axes:]
 
-    def exact(measured, q, s, i, j):
+            def places(v):
+                v = v["digits"] - middle
+                on = v @ main
+                off = np.einsum("ij,ij->i", v, v) - np.einsum("ij,ij->i", on, on)
+                return np.hstack([on, np.sqrt(np.maximum(off, 0))[:, None]])
+
+            groups.append((np.flatnonzero(plain), places))
+        return groups
+
+    def exact(q, s, i, j):
         import numpy as np
 
-        return measured[i, j].astype(np.int64)
+        d2, ones = np.empty(len(i), np.int64), np.ones(width, np.float32)
+        a, b = np.ascontiguousarray(q["words"]), np.ascontiguousarray(s["words"])
+        for at in range(0, len(i), 4096):  # what is at work at once stays in the processor's cache
+            n = slice(at, at + 4096)
+            d2[n] = np.bitwise_count(a.take(i[n], axis=0) ^ b.take(j[n], axis=0)) @ ones
+        other = np.flatnonzero(~(q["binary"][i] & s["binary"][j]))
+        for at in range(0, len(other), 4096):
+            n = other[at:at + 4096]
+            d = q["digits"][i[n]] - s["digits"][j[n]]
+            d2[n] = np.einsum("ij,ij->i", d, d)
+        return d2
 
-    return matrix, measure, exact
+    return matrix, measure, shadows, exact
 
 
 def _dense_functions(dim: int):
+    left, right = product_sides()
+
     def matrix(values):
         return values.flatten().to_numpy().reshape(-1, dim)
 
     def measure(q, s):
+        return left(q) @ right(s)
+
+    def shadows(q):
         import numpy as np
 
-        # Rounding errors of the product are far smaller than what is taken off the squares.
-        less = 1 - 1e-12
-        one = [np.full((len(m), 1), less) for m in (q, s)]
-        squares = [(m * m).sum(axis=1, keepdims=True) for m in (q, s)]
-        return np.hstack([-2 * q, squares[0], one[0]]) @ np.hstack([s, one[1], squares[1]]).T
+        return [(np.arange(len(q)), lambda v: v)]
 
-    def exact(measured, q, s, i, j):
+    def exact(q, s, i, j):
         total = 0.0
         for n in range(dim):  # in element order, as the scalar expression adds them
             d = q[i, n] - s[j, n]
             total = total + d * d
         return total
 
-    return matrix, measure, exact
+    return matrix, measure, shadows, exact
 
 
 # Sample-side column telling whether a vector has only 0/1 digits.

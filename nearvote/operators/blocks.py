@@ -16,45 +16,62 @@ from collections.abc import Callable, Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from nearvote.functions.vectors import BlockDistance
+from nearvote.functions.vectors import BlockDistance, product_sides
 from nearvote.session import checkpoint_dir
 
 QVEC = "_qvec"
 SVEC = "_svec"
-QUERIES_PER_BLOCK = 1024
-#: A part of the samples is sorted by one task.
-SAMPLES_PER_PART = 1_000_000
+QUERIES_PER_BLOCK = 4096
+#: Fewer where a task keeps the counts by distance of each query.
+COUNTED_PER_BLOCK = 1024
+#: A part of the samples is sorted by one task, which holds it as packed vectors.
+SAMPLES_PER_PART = 500_000
+SAMPLES_PER_BLOCK = 10_000
 #: Smaller parts aren't worth a task.
 LEAST_PER_PART = 2_000
 #: So many samples are measured at once.
-TILE = 4096
+TILE = 1024
+#: So many queries are measured at once, as the distances should stay in the processor's cache.
+BAND = 512
 
 
 def _stored(rows: DataFrame) -> DataFrame:
-    """Each partition's rows as blocks in their order, one binary value each, stored for repeated reading."""
+    """Each partition's rows in blocks, one binary value each, stored for repeated reading.
+
+    Rows get `_n`, their place in the partition.  They are dealt out to the blocks in turn, so
+    each block has some from everywhere in the order.
+    """
+    size = SAMPLES_PER_BLOCK
 
     def to_blocks(batches: Iterator) -> Iterator:
         import uuid
 
+        import numpy as np
         import pyarrow as pa
 
-        for b in batches:
-            if b.num_rows:
-                b = b.replace_schema_metadata({"block": uuid.uuid4().hex})  # tells blocks of equal rows apart
-                sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, b.schema, options=pa.ipc.IpcWriteOptions(use_threads=False)) as stream:
-                    stream.write_batch(b)
-                yield pa.record_batch({"block": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+        batches = [b for b in batches if b.num_rows]
+        if not batches:
+            return
+        rows = pa.Table.from_batches(batches).combine_chunks()
+        rows = rows.append_column("_n", pa.array(np.arange(len(rows))))
+        blocks = -(-len(rows) // size)
+        for first in range(blocks):
+            b = rows.take(pa.array(np.arange(first, len(rows), blocks)))
+            b = b.replace_schema_metadata({"block": uuid.uuid4().hex})  # tells blocks of equal rows apart
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, b.schema, options=pa.ipc.IpcWriteOptions(use_threads=False)) as stream:
+                stream.write_table(b)
+            yield pa.record_batch({"block": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
 
     checkpoint_dir(rows.sparkSession)
     return rows.mapInArrow(to_blocks, "block binary").checkpoint()
 
 
-def _pairs_of_blocks(samples: DataFrame, queries: DataFrame, distance: BlockDistance, order: Sequence[str]) -> DataFrame:
+def _pairs_of_blocks(samples: DataFrame, queries: DataFrame, distance: BlockDistance, order: Sequence[str], per_block: int) -> DataFrame:
     """Blocks of samples beside blocks of queries.  A task has one part of the samples, in `order`."""
     tasks = 2 * samples.sparkSession.sparkContext.defaultParallelism
     n_samples, n_queries = samples.count(), queries.count()
-    q_parts = max(1, math.ceil(n_queries / QUERIES_PER_BLOCK))
+    q_parts = max(1, math.ceil(n_queries / per_block))
     s_parts = max(min(math.ceil(tasks / q_parts), n_samples // LEAST_PER_PART), math.ceil(n_samples / SAMPLES_PER_PART), 1)
     s = samples.withColumn(SVEC, distance.stored(SVEC)).repartition(s_parts, *order).sortWithinPartitions(*order)
     q = queries.withColumn(QVEC, distance.stored(QVEC)).repartition(q_parts)
@@ -98,36 +115,55 @@ def _reader(apart: str | None):
 
 
 def _search(k: int, distance: BlockDistance, exclude, apart: str | None, tile: int, names: list[str]):
-    read, (matrix, measure, exact) = _reader(apart), distance.functions()
+    read, (matrix, _, shadows, exact), (left, right), band = _reader(apart), distance.functions(), product_sides(), BAND
 
     def start(asked, vectors):
-        return {"asked": asked.drop_columns(["_qvec"]), "vectors": vectors}
+        groups = [(rows, places, left(places(vectors[rows]))) for rows, places in shadows(vectors) if len(rows)]
+        return {"asked": asked.drop_columns(["_qvec", "_n"]), "vectors": vectors, "groups": groups}
 
     def add(state, rows, vectors):
-        """Let some samples compete with the best ones so far; at equal similarity the earlier ones stay."""
+        """Note the samples that may be among the best ones."""
         import numpy as np
         import pyarrow as pa
 
-        measured = measure(state["vectors"], vectors)
-        q, s = np.divmod(np.flatnonzero(~(measured >= state["cut"].astype(measured.dtype)[:, None])), len(vectors))
-        if exclude is not None and len(q):
-            kept = ~exclude(lambda name: rows[name].to_numpy()[s], lambda name: state["asked"][name].to_numpy()[q])
-            q, s = q[kept], s[kept]
+        pairs = []
+        for asked, places, matrix in state["groups"]:
+            others = right(places(vectors))
+            far = np.empty((band, len(vectors)), others.dtype)
+            for at in range(0, len(asked), band):
+                some = asked[at:at + band]
+                here = np.matmul(matrix[at:at + band], others, out=far[:len(some)])
+                q, s = np.divmod(np.flatnonzero(~(here > state["cut"][some, None].astype(far.dtype))), len(vectors))
+                pairs.append((some[q], s))
+        q, s = (np.concatenate(side) for side in zip(*pairs))
         if not len(q):
             return
-        d2 = exact(measured, state["vectors"], vectors, q, s)
-        found = rows.take(pa.array(s)).append_column("d2", pa.array(d2)).append_column("_q", pa.array(q))
-        if state["best"] is not None:
-            found = pa.concat_tables([state["best"], found]).combine_chunks()
+        d2 = exact(state["vectors"], vectors, q, s)
+        kept = ~(d2 > state["cut"][q])
+        q, s, d2 = q[kept], s[kept], d2[kept]
+        if exclude is not None and len(q):
+            kept = ~exclude(lambda name: rows[name].to_numpy()[s], lambda name: state["asked"][name].to_numpy()[q])
+            q, s, d2 = q[kept], s[kept], d2[kept]
+        if len(q):
+            state["found"].append(rows.take(pa.array(s)).append_column("d2", pa.array(d2)).append_column("_q", pa.array(q)))
+            state["new"] += len(q)
+
+    def choose(state):
+        """Keep the best samples among those noted; at equal similarity the earlier ones in the order."""
+        import numpy as np
+        import pyarrow as pa
+
+        found = pa.concat_tables(state["found"]).combine_chunks()
         q, d2 = found["_q"].to_numpy(), found["d2"].to_numpy()
         far = -1 / (1 + np.sqrt(d2.astype(np.float64)))
         far[np.isnan(far)] = -np.inf  # Spark also takes NaN for the highest number
-        order = np.lexsort((far, q))
+        order = np.lexsort((found["_n"].to_numpy(), far, q))
         q = q[order]
         place = np.arange(len(q)) - np.searchsorted(q, q)
-        state["best"] = found.take(pa.array(order[place < k]))
+        state["found"], state["new"] = [found.take(pa.array(order[place < k]))], 0
         last = place == k - 1
-        cut = d2[order[last]].astype(np.float64)
+        root = np.sqrt(d2[order[last]].astype(np.float64))
+        cut = (root + 1e-15 * (1 + root)) ** 2 * (1 + 1e-15)  # slightly longer distances can have the same similarity
         state["cut"][q[last]] = np.where(np.isnan(cut), -np.inf, cut)
 
     def search(batches: Iterator) -> Iterator:
@@ -137,21 +173,24 @@ def _search(k: int, distance: BlockDistance, exclude, apart: str | None, tile: i
         with np.errstate(all="ignore"):  # vectors may hold infinite numbers
             for block, group, rows, vectors in read(batches, matrix, start):
                 if (id(block), group) not in states:
-                    # No distance is at or beyond a cut of NaN, which a query has until it has k samples.
-                    states[id(block), group] = {**block, "cut": np.full(len(block["asked"]), np.nan), "best": None, "seen": 0}
+                    # No distance is beyond a cut of NaN, which a query has until it has k samples.
+                    states[id(block), group] = {**block, "cut": np.full(len(block["asked"]), np.nan), "found": [], "new": 0, "seen": 0}
                 state, at = states[id(block), group], 0
                 while at < len(rows):  # few at first, as all of them are near until there are k
-                    n = min(tile, max(256, state["seen"]))
+                    n = min(tile, max(64, state["seen"]))
                     add(state, rows.slice(at, n), vectors[at:at + n])
                     state["seen"] += n
                     at += n
-        for state in states.values():
-            if state["best"] is not None:
-                out = state["best"]
-                asked = state["asked"].take(out["_q"])
-                for name in asked.column_names:
-                    out = out.append_column(name, asked[name])
-                yield from out.select(names).combine_chunks().to_batches(max_chunksize=10_000)
+                    if state["new"] > k * len(state["asked"]) // 2:
+                        choose(state)
+            for state in states.values():
+                if state["found"]:
+                    choose(state)
+                    out = state["found"][0]
+                    asked = state["asked"].take(out["_q"])
+                    for name in asked.column_names:
+                        out = out.append_column(name, asked[name])
+                    yield from out.select(names).combine_chunks().to_batches(max_chunksize=10_000)
 
     return search
 
@@ -168,11 +207,11 @@ def nearest_in_parts(
     """
     fields = [f for f in queries.schema if f.name != QVEC] + [f for f in samples.schema if f.name != SVEC]
     schema = T.StructType([*fields, T.StructField("d2", distance.result)])
-    return _pairs_of_blocks(samples, queries, distance, tie_break).mapInArrow(_search(k, distance, exclude, apart, TILE, schema.names), schema)
+    return _pairs_of_blocks(samples, queries, distance, tie_break, QUERIES_PER_BLOCK).mapInArrow(_search(k, distance, exclude, apart, TILE, schema.names), schema)
 
 
 def _count(distance: BlockDistance, query_key: str, sample_key: str | None, tile: int):
-    read, (matrix, measure, _) = _reader(sample_key), distance.functions()
+    read, (matrix, measure, _, _) = _reader(sample_key), distance.functions()
 
     def start(asked, vectors):
         import numpy as np
@@ -186,16 +225,19 @@ def _count(distance: BlockDistance, query_key: str, sample_key: str | None, tile
 
         code, width = state["code"], len(state["names"]) + 1
         for at in range(0, len(vectors), tile):
-            part = measure(state["vectors"], vectors[at:at + tile])
-            steps = int(part.max()) + 1
-            found = np.bincount((part.astype(np.int64) + code[:, None] * steps).ravel(), minlength=width * steps).reshape(width, steps)
-            total = state["counts"].get(group)
-            if total is None or total.shape[1] < steps:
-                wider = np.zeros((width, steps), np.int64)
-                if total is not None:
-                    wider[:, :total.shape[1]] = total
-                total = state["counts"][group] = wider
-            total[:, :steps] += found
+            measured = measure(state["vectors"], vectors[at:at + tile])
+            for first in range(0, len(code), 64):  # the counts of a few queries stay in the processor's cache
+                part = measured[first:first + 64].astype(np.int64)
+                names, place = np.unique(code[first:first + 64], return_inverse=True)
+                steps = int(part.max()) + 1
+                found = np.bincount((part + place[:, None] * steps).ravel(), minlength=len(names) * steps).reshape(len(names), steps)
+                total = state["counts"].get(group)
+                if total is None or total.shape[1] < steps:
+                    wider = np.zeros((width, steps), np.int64)
+                    if total is not None:
+                        wider[:, :total.shape[1]] = total
+                    total = state["counts"][group] = wider
+                total[names, :steps] += found
 
     def count(batches: Iterator) -> Iterator:
         import numpy as np
@@ -227,5 +269,5 @@ def counts_in_parts(samples: DataFrame, queries: DataFrame, distance: BlockDista
     fields = [queries.schema[query_key], T.StructField("d2", T.LongType()), T.StructField("samples", T.LongType())]
     if sample_key:
         fields.append(T.StructField(sample_key, T.StringType()))
-    pairs = _pairs_of_blocks(samples.select(*side[1]), queries.select(*side[0]), distance, ["line_id"])
+    pairs = _pairs_of_blocks(samples.select(*side[1]), queries.select(*side[0]), distance, ["line_id"], COUNTED_PER_BLOCK)
     return pairs.mapInArrow(_count(distance, query_key, sample_key, TILE), T.StructType(fields))

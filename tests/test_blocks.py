@@ -2,9 +2,13 @@
 
 import random
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from helpers import query_lines, train_lines
+from nearvote.functions.vectors import packer, product_sides, word_fields
 from nearvote.operators import blocks
 from nearvote.operators import neighbors as nb
 from nearvote.plans import bitmap_profiles, embeddings, recognition
@@ -16,7 +20,7 @@ DIM = 70
 @pytest.fixture
 def digits(spark, monkeypatch):
     """Samples with many copies and some digits above 1, cut into several parts, blocks and tiles."""
-    for name, size in (("QUERIES_PER_BLOCK", 3), ("SAMPLES_PER_PART", 250), ("TILE", 64)):
+    for name, size in (("QUERIES_PER_BLOCK", 3), ("COUNTED_PER_BLOCK", 3), ("SAMPLES_PER_PART", 250), ("SAMPLES_PER_BLOCK", 90), ("TILE", 64), ("BAND", 2)):
         monkeypatch.setattr(blocks, name, size)
     rng = random.Random(5)
     vectors = ["".join(rng.choices("01" if i % 5 else "0129", k=DIM)) for i in range(60)]
@@ -51,6 +55,29 @@ def test_counts_by_distance(digits):
     assert got == {key: distances.count(key) for key in set(distances)}
 
 
+def test_lower_bound_leaves_few_pairs_to_measure():
+    """Long vectors around a few shapes: the bound is never too high and sets most pairs aside."""
+    rng = np.random.default_rng(3)
+    shapes = rng.integers(0, 2, (20, 400))
+    digits = shapes[rng.integers(0, 20, 900)] ^ (rng.random((900, 400)) < 0.04)
+    digits[::50, :9] = 7
+    words = packer(400)(pd.Series(["".join(map(str, row)) for row in digits]))
+    planes = words[word_fields(400)].to_numpy()
+    stored = pa.array([row[:7] if binary else row for row, binary in zip(planes, words["binary"])], pa.list_(pa.int64()))
+    matrix, _, shadows, exact = recognition.bitmap_distance.functions()
+    vectors, (left, right) = matrix(stored), product_sides()
+    q, s = vectors[:300], vectors[300:]
+    i, j = np.divmod(np.arange(len(q) * len(s)), len(s))
+    true = ((digits[:300, None] - digits[None, 300:]) ** 2).sum(axis=2)
+    assert (exact(q, s, i, j) == true.ravel()).all()
+    least = np.empty(true.shape)
+    for rows, places in shadows(q):
+        least[rows] = left(places(q[rows])) @ right(places(s))
+    assert (least <= true).all()
+    cut = np.sort(true, axis=1)[:, 19:20]
+    assert (least <= cut).mean() < 0.1
+
+
 SEARCHES = [
     recognition.classify_query_bitmaps,
     recognition.approx_accuracy_sampled,
