@@ -78,6 +78,21 @@ def test_lower_bound_leaves_few_pairs_to_measure():
     assert (least <= cut).mean() < 0.1
 
 
+def test_measured_parts_hold_each_pair_once():
+    """0/1 vectors are measured several at a time, apart from those with other digits."""
+    rng = np.random.default_rng(4)
+    digits = rng.integers(0, 2, (83, 400))
+    digits[0], digits[1], digits[::9, :30] = 0, 1, 9
+    words = packer(400)(pd.Series(["".join(map(str, row)) for row in digits]))
+    planes = words[word_fields(400)].to_numpy()
+    stored = pa.array([row[:7] if binary else row for row, binary in zip(planes, words["binary"])], pa.list_(pa.int64()))
+    matrix, measure, _, _ = recognition.bitmap_distance.functions()
+    vectors = matrix(stored)
+    got = {(i, j): d for rows, others, found in measure(vectors[:20], vectors[20:]) for i, d2 in zip(rows, found) for j, d in zip(others, d2, strict=True)}
+    true = ((digits[:20, None] - digits[None, 20:]) ** 2).sum(axis=2)
+    assert got == {(i, j): true[i, j] for i in range(20) for j in range(63)}
+
+
 SEARCHES = [
     recognition.classify_query_bitmaps,
     recognition.approx_accuracy_sampled,
