@@ -1,11 +1,13 @@
 """Searches in blocks give what measuring and sorting every pair gives, without a row for each pair."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import query_lines, train_lines
 from nearvote.functions.vectors import packer, product_sides, word_fields
@@ -93,6 +95,16 @@ def test_measured_parts_hold_each_pair_once():
     assert got == {(i, j): true[i, j] for i in range(20) for j in range(63)}
 
 
+def test_counts_for_each_pair_of_labels(digits):
+    samples, queries, pairs = digits
+    asked = queries.withColumn("name", F.substring("query_id", 1, 1))
+    found = blocks.counts_in_parts(samples, asked, recognition.squared_distance_cases(DIM), "name", "label")
+    got = Counter()
+    for r in found.collect():
+        got[r["name"], r.label, r.d2] += r.samples
+    assert got == Counter((q[0], s[0], d2) for q, rows in pairs.items() for d2, s, _ in rows)
+
+
 SEARCHES = [
     recognition.classify_query_bitmaps,
     recognition.approx_accuracy_sampled,
