@@ -105,6 +105,15 @@ def test_counts_for_each_pair_of_labels(digits):
     assert got == Counter((q[0], s[0], d2) for q, rows in pairs.items() for d2, s, _ in rows)
 
 
+def test_counts_are_added_up_before_they_are_shuffled(spark, digits, monkeypatch):
+    samples, queries, pairs = digits
+    monkeypatch.setattr(blocks, "SAMPLES_PER_PART", 20)
+    found = blocks.counts_in_parts(samples, queries, recognition.squared_distance_cases(DIM), "query_id").collect()
+    tasks_of_a_query = -(-2 * spark.sparkContext.defaultParallelism // 3)  # 8 queries make 3 blocks
+    assert max(Counter((r.query_id, r.d2) for r in found).values()) <= tasks_of_a_query < 700 // 20
+    assert sum(r.samples for r in found) == sum(map(len, pairs.values()))
+
+
 SEARCHES = [
     recognition.classify_query_bitmaps,
     recognition.approx_accuracy_sampled,
