@@ -122,7 +122,7 @@ def _reader(apart: str | None):
     return read
 
 
-def _search(k: int, distance: BlockDistance, exclude, apart: str | None, tile: int, names: list[str]):
+def _search(k: int, distance: BlockDistance, exclude, apart: str | None, tile: int, names: list[str], counted: bool = False):
     read, (matrix, _, shadows, exact), (left, right), band = _reader(apart), distance.functions(), product_sides(), BAND
 
     def start(asked, vectors):
@@ -153,9 +153,28 @@ def _search(k: int, distance: BlockDistance, exclude, apart: str | None, tile: i
             kept = ~exclude(lambda name: rows[name].to_numpy()[s], lambda name: state["asked"][name].to_numpy()[q])
             q, s, d2 = q[kept], s[kept], d2[kept]
         if len(q):
-            state["found"].append(rows.take(pa.array(s)).append_column("d2", pa.array(d2)).append_column("_q", pa.array(q)))
+            found = pa.table({"samples": np.ones(len(q), np.int64)}) if counted else rows.take(pa.array(s))
+            state["found"].append(found.append_column("d2", pa.array(d2)).append_column("_q", pa.array(q)))
             state["new"] += len(q)
 
+    def add_up(state):
+        """Keep the number of samples at each distance, up to that of the last of the `k` nearest."""
+        import numpy as np
+        import pyarrow as pa
+
+        found = pa.concat_tables(state["found"])
+        q, d2, n = (found[name].to_numpy() for name in ("_q", "d2", "samples"))
+        order = np.lexsort((d2, q))
+        q, d2, n = q[order], d2[order], n[order]
+        first = np.flatnonzero((np.diff(q, prepend=-1) != 0) | (np.diff(d2, prepend=-1) != 0))
+        q, d2, n = q[first], d2[first], np.add.reduceat(n, first)
+        nearer = np.cumsum(n) - n
+        nearer -= nearer[np.searchsorted(q, q)]
+        kept = nearer < k
+        state["found"], state["new"] = [pa.table({"samples": n[kept], "d2": d2[kept], "_q": q[kept]})], 0
+        last = kept & (nearer + n >= k)
+        state["cut"][q[last]] = d2[last]
+
     def choose(state):
         """Keep the best samples among those noted; at equal similarity the earlier ones in the order."""
         import numpy as np
@@ -177,7 +196,7 @@ def _search(k: int, distance: BlockDistance, exclude, apart: str | None, tile: i
     def search(batches: Iterator) -> Iterator:
         import numpy as np
 
-        states = {}
+        states, settle = {}, add_up if counted else choose
         with np.errstate(all="ignore"):  # vectors may hold infinite numbers
             for block, group, rows, vectors in read(batches, matrix, start):
                 if (id(block), group) not in states:
@@ -190,10 +209,10 @@ def _search(k: int, distance: BlockDistance, exclude, apart: str | None, tile: i
                     state["seen"] += n
                     at += n
                     if state["new"] > k * len(state["asked"]) // 2:
-                        choose(state)
+                        settle(state)
             for state in states.values():
                 if state["found"]:
-                    choose(state)
+                    settle(state)
                     out = state["found"][0]
                     asked = state["asked"].take(out["_q"])
                     for name in asked.column_names:
@@ -218,6 +237,17 @@ def nearest_in_parts(
     return _pairs_of_blocks(samples, queries, distance, tie_break, QUERIES_PER_BLOCK).mapInArrow(_search(k, distance, exclude, apart, TILE, schema.names), schema)
 
 
+def nearest_counts_in_parts(samples: DataFrame, queries: DataFrame, distance: BlockDistance, k: int) -> DataFrame:
+    """How many samples lie at each squared distance `d2` of a query, up to that of its `k`-th nearest in each part of the samples.
+
+    Distances must be whole numbers.  A distance has a row for each part, whose `samples` add up
+    to all there are, up to the distance of the `k`-th nearest of all.
+    """
+    schema = T.StructType([queries.schema["query_id"], T.StructField("d2", distance.result), T.StructField("samples", T.LongType())])
+    pairs = _pairs_of_blocks(samples.select("line_id", SVEC), queries.select("query_id", QVEC), distance, ["line_id"], QUERIES_PER_BLOCK)
+    return pairs.mapInArrow(_search(k, distance, None, None, TILE, schema.names, counted=True), schema)
+
+
 def _count(distance: BlockDistance, query_key: str, sample_key: str | None):
     read, (matrix, measure, _, _) = _reader(None), distance.functions()
 

@@ -22,7 +22,7 @@ from nearvote.functions.names import first_char, is_ascii_digit
 from nearvote.functions.vectors import BINARY_FLAG, similarity_from_squared, squared_distance_cases
 from nearvote.operators import neighbors as nb
 from nearvote.operators import ranking, voting
-from nearvote.operators.blocks import counts_in_parts
+from nearvote.operators.blocks import counts_in_parts, nearest_counts_in_parts
 from nearvote.sources.bitmaps import DIM, query_vectors, training_samples
 from nearvote.sources.tables import table
 
@@ -166,7 +166,8 @@ def distance_histogram(spark: SparkSession, tables: str) -> DataFrame:
 def tie_at_cut_queries(spark: SparkSession, tables: str, k: int = K) -> DataFrame:
     """Queries whose `k`-th neighbour ties with samples left outside the top `k`."""
     samples, queries = _inputs(spark, tables)
-    counts = nb.counted_distances(_sample_side(samples), _query_side(queries), bitmap_distance)
+    near = nearest_counts_in_parts(_sample_side(samples), _query_side(queries), bitmap_distance, k)
+    counts = near.groupBy("query_id", F.col("d2").alias("bucket")).agg(F.sum("samples").alias("samples"))
     w = Window.partitionBy("query_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = counts.withColumn("_cum", F.sum("samples").over(w)).withColumn("_before", F.col("_cum") - F.col("samples"))
     at_cut = cum.filter((F.col("_before") < k) & (F.col("_cum") > k))

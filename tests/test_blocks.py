@@ -57,6 +57,22 @@ def test_counts_by_distance(digits):
     assert got == {key: distances.count(key) for key in set(distances)}
 
 
+def test_counts_end_with_the_distance_of_the_last_neighbour(digits):
+    samples, queries, pairs = digits
+    for k in (1, 20, 900):
+        found = blocks.nearest_counts_in_parts(samples, queries, recognition.squared_distance_cases(DIM), k).collect()
+        for q, rows in pairs.items():
+            distances = sorted(row[0] for row in rows)
+            last = distances[:k][-1]
+            got = Counter()
+            for r in found:
+                if r.query_id == q and r.d2 <= last:
+                    got[r.d2] += r.samples
+            assert got == Counter(d for d in distances if d <= last)
+        parts = -(-samples.count() // blocks.SAMPLES_PER_PART)
+        assert max(Counter(r.query_id for r in found).values()) <= k * parts
+
+
 def test_lower_bound_leaves_few_pairs_to_measure():
     """Long vectors around a few shapes: the bound is never too high and sets most pairs aside."""
     rng = np.random.default_rng(3)
