@@ -129,6 +129,16 @@ def _search(k: int, distance: BlockDistance, exclude, apart: str | None, tile: i
         groups = [(rows, places, left(places(vectors[rows]))) for rows, places in shadows(vectors) if len(rows)]
         return {"asked": asked.drop_columns(["_qvec", "_n"]), "vectors": vectors, "groups": groups}
 
+    def near_enough(state, rows, vectors, q, s):
+        """Those of the pairs that count and aren't beyond the query's cut, with their distances."""
+        d2 = exact(state["vectors"], vectors, q, s)
+        kept = ~(d2 > state["cut"][q])
+        q, s, d2 = q[kept], s[kept], d2[kept]
+        if exclude is not None and len(q):
+            kept = ~exclude(lambda name: rows[name].to_numpy()[s], lambda name: state["asked"][name].to_numpy()[q])
+            q, s, d2 = q[kept], s[kept], d2[kept]
+        return q, s, d2
+
     def add(state, rows, vectors):
         """Note the samples that may be among the best ones."""
         import numpy as np
@@ -142,16 +152,9 @@ def _search(k: int, distance: BlockDistance, exclude, apart: str | None, tile: i
                 some = asked[at:at + band]
                 here = np.matmul(matrix[at:at + band], others, out=far[:len(some)])
                 q, s = np.divmod(np.flatnonzero(~(here > state["cut"][some, None].astype(far.dtype))), len(vectors))
-                pairs.append((some[q], s))
-        q, s = (np.concatenate(side) for side in zip(*pairs))
-        if not len(q):
-            return
-        d2 = exact(state["vectors"], vectors, q, s)
-        kept = ~(d2 > state["cut"][q])
-        q, s, d2 = q[kept], s[kept], d2[kept]
-        if exclude is not None and len(q):
-            kept = ~exclude(lambda name: rows[name].to_numpy()[s], lambda name: state["asked"][name].to_numpy()[q])
-            q, s, d2 = q[kept], s[kept], d2[kept]
+                # A query that few samples count for has no cut, so its pairs mustn't pile up.
+                pairs.append(near_enough(state, rows, vectors, some[q], s))
+        q, s, d2 = (np.concatenate(side) for side in zip(*pairs))
         if len(q):
             found = pa.table({"samples": np.ones(len(q), np.int64)}) if counted else rows.take(pa.array(s))
             state["found"].append(found.append_column("d2", pa.array(d2)).append_column("_q", pa.array(q)))

@@ -42,6 +42,22 @@ def test_nearest_among_copies(digits):
             assert got == [(i + 1, *row) for i, row in enumerate(sorted(expected)[:k])]
 
 
+def test_pairs_of_a_query_with_few_samples_do_not_pile_up(digits):
+    samples, queries, pairs = digits
+    most = blocks.TILE * blocks.BAND
+
+    def late(sample, query):
+        lines = sample("line_id")
+        assert len(lines) <= most
+        return lines > 3
+
+    found = nb.nearest(
+        samples, queries, recognition.squared_distance_cases(DIM), 20, sample_key=recognition.SAMPLE_KEY, tie_break=recognition.TIE_BREAK, exclude=late
+    ).collect()
+    got = sorted((r.query_id, r["rank"], r.d2, r.line_id) for r in found)
+    assert got == sorted((q, i + 1, d2, line) for q, rows in pairs.items() for i, (d2, _, line) in enumerate(sorted(r for r in rows if r[2] <= 3)))
+
+
 def test_nearest_of_each_label(digits):
     samples, queries, pairs = digits
     found = nb.nearest_of_each(samples, queries, recognition.squared_distance_cases(DIM), apart="label", tie_break=recognition.TIE_BREAK)
